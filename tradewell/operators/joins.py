@@ -1,0 +1,28 @@
+"""Lookup joins against reference tables with a checked broadcast.
+
+A reference side is broadcast only after counting it and finding it under the
+row bound; beyond the bound the join is left to a shuffle join, where adaptive
+execution can still split skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables up to this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
+    if dim.isStreaming:
+        return dim
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def lookup(fact: DataFrame, dim: DataFrame, condition: Column, how: str = "left",
+           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``fact`` to a reference table, broadcasting it when its size allows."""
+    return fact.join(checked_broadcast(dim, max_rows), condition, how)
