@@ -1,24 +1,30 @@
 """Turn a JSON Schema (the subset the event contracts use) into Spark columns.
 
-A schema dict becomes one array column of violations, each a
-``struct<path: string, message: string>``; the path joins key names with
-`` -> `` and the root is the empty string.  Supported keywords: ``type``,
-``required``, ``properties``, ``additionalProperties`` (``false`` only),
-``pattern``, ``enum``, ``minimum``, ``minLength``, ``maxLength`` and
-``format`` (checked only on request).  Annotations are ignored and any other
-keyword raises while the plan is built, never at run time.
+``apply_schema`` adds one array column of violations, each a
+``struct<path: string, message: string>`` sorted by path then message; the
+path joins key names with `` -> `` and the root is the empty string.
+Supported keywords: ``type``, ``required``, ``properties``,
+``additionalProperties`` (``false`` only), ``pattern``, ``enum``, ``minimum``,
+``minLength``, ``maxLength`` and ``format`` (checked only on request).
+Annotations are ignored; any other keyword raises while the plan is built.
 
 As in JSON Schema, a keyword applies only to values of its own JSON type: a
 string quantity breaks ``type`` but not ``minimum``.  Patterns use search
 semantics with ``$`` accepting one trailing line feed, as Python's ``re`` does.
+
+Each schema node's value and JSON type are computed once, in staged
+projections, and every rule reads those columns; the plan stays linear in the
+size of the schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewell.functions import json as J
+from tradewell.functions.json import path_of
 from tradewell.functions.timestamps import ISO_8601_PATTERN
 
 KEYWORDS = {
@@ -42,111 +48,138 @@ FORMAT_PATTERNS = {
 }
 
 PATH_SEPARATOR = " -> "
+VIOLATION_TYPE = "array<struct<path:string,message:string>>"
 
 
 def _violation(path: str, message: str) -> Column:
     return F.struct(F.lit(path).alias("path"), F.lit(message).alias("message"))
 
 
-def _type_ok(node: Column, kind: Column, t: str) -> Column:
-    if t == "integer":
-        s = F.schema_of_variant(node)
-        integral = (s == "BIGINT") | s.rlike(r"^DECIMAL\([0-9]+,0\)$") | (
-            (s == "DOUBLE") & (F.try_variant_get(node, "$", "double") == F.floor(F.try_variant_get(node, "$", "double")))
-        )
-        return integral
-    return kind == t
+class _Types:
+    """Predicates on the ``schema_of_variant`` text of a value."""
+
+    def __init__(self, t: Column):
+        self.t = t
+        self.present = t.isNotNull()
+        self.string = t == "STRING"
+        self.number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+        self.boolean = t == "BOOLEAN"
+        self.null = t == "VOID"
+        self.object = t.startswith("OBJECT")
+        self.array = t.startswith("ARRAY")
+
+    def of(self, name: str, v: Column) -> Column:
+        if name == "integer":
+            d = F.try_variant_get(v, "$", "double")
+            return (self.t == "BIGINT") | self.t.rlike(r"^DECIMAL\([0-9]+,0\)$") | ((self.t == "DOUBLE") & (d == F.floor(d)))
+        if name not in ("string", "number", "boolean", "null", "object", "array"):
+            raise ValueError(f"unsupported type {name!r}")
+        return getattr(self, name)
 
 
-def _enum_ok(node: Column, kind: Column, values: list) -> Column:
-    checks = []
+def _enum_ok(v: Column, ty: _Types, values: list) -> Column:
+    out = F.lit(False)
     for val in values:
         if val is None:
-            checks.append(kind == "null")
+            out = out | ty.null
         elif isinstance(val, bool):
-            checks.append((kind == "boolean") & (J.as_boolean(node) == F.lit(val)))
+            out = out | (ty.boolean & (F.try_variant_get(v, "$", "boolean") == F.lit(val)))
         elif isinstance(val, (int, float)):
-            checks.append((kind == "number") & (F.try_variant_get(node, "$", "double") == F.lit(float(val))))
+            out = out | (ty.number & (F.try_variant_get(v, "$", "double") == F.lit(float(val))))
         elif isinstance(val, str):
-            checks.append((kind == "string") & (J.as_string(node) == F.lit(val)))
+            out = out | (ty.string & (F.try_variant_get(v, "$", "string") == F.lit(val)))
         else:
             raise ValueError(f"enum values of type {type(val).__name__} are not supported")
-    out = checks[0] if checks else F.lit(False)
-    for c in checks[1:]:
-        out = out | c
     return out
 
 
-def _check(node: Column, schema: dict, parts: list[str], enforce_formats: bool,
-           singles: list[Column], multis: list[Column]) -> None:
-    unknown = set(schema) - KEYWORDS - ANNOTATIONS
-    if unknown:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    path = PATH_SEPARATOR.join(parts)
-    kind = J.kind(node)
-    present = node.isNotNull()
-
-    def add(cond: Column, message: str, at: str = path) -> None:
-        singles.append(F.when(F.coalesce(cond, F.lit(False)), _violation(at, message)))
-
-    if "type" in schema:
-        types = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
-        ok = F.lit(False)
-        for t in types:
-            ok = ok | _type_ok(node, kind, t)
-        add(present & ~ok, "is not of type " + " or ".join(f"'{t}'" for t in types))
-    is_str = kind == "string"
-    text = J.as_string(node)
-    if "pattern" in schema:
-        add(is_str & ~text.rlike("(?d)" + schema["pattern"]), f"does not match '{schema['pattern']}'")
-    if "minLength" in schema:
-        add(is_str & (F.length(text) < schema["minLength"]), f"is shorter than {schema['minLength']}")
-    if "maxLength" in schema:
-        add(is_str & (F.length(text) > schema["maxLength"]), f"is longer than {schema['maxLength']}")
-    if "format" in schema and enforce_formats:
-        fmt = schema["format"]
-        if fmt not in FORMAT_PATTERNS:
-            raise ValueError(f"unsupported format: {fmt}")
-        add(is_str & ~text.rlike(FORMAT_PATTERNS[fmt]), f"is not a '{fmt}'")
-    if "enum" in schema:
-        add(present & ~_enum_ok(node, kind, schema["enum"]), f"is not one of {schema['enum']}")
-    if "minimum" in schema:
-        value = F.try_variant_get(node, "$", "double")
-        add((kind == "number") & (value < F.lit(float(schema["minimum"]))), f"is less than the minimum of {schema['minimum']}")
-
-    is_obj = kind == "object"
-    for key in schema.get("required", []):
-        add(is_obj & J.member(node, key).isNull(), f"'{key}' is a required property")
-    props = schema.get("properties", {})
-    for key, sub in props.items():
-        child = F.when(is_obj, J.member(node, key))
-        _check(child, sub, parts + [key], enforce_formats, singles, multis)
-    extra = schema.get("additionalProperties", True)
-    if extra is False:
-        keys = F.coalesce(F.when(is_obj, J.keys_of(node)), F.array().cast("array<string>"))
-        allowed = F.array(*[F.lit(k) for k in props]) if props else F.array().cast("array<string>")
-        multis.append(
-            F.transform(
-                F.array_except(keys, allowed),
-                lambda k: F.struct(
-                    F.lit(path).alias("path"),
-                    F.concat(F.lit("additional property '"), k, F.lit("' is not allowed")).alias("message"),
-                ),
-            )
-        )
-    elif extra is not True:
-        raise ValueError("additionalProperties must be true or false")
-
+def apply_schema(df: DataFrame, payload: str, schema: dict, out: str, enforce_formats: bool = False) -> DataFrame:
+    """``df`` plus column ``out``: the sorted violations of ``schema`` by the variant column ``payload``.
 
-def violations(payload: Column, schema: dict, enforce_formats: bool = False) -> Column:
-    """All violations of ``schema`` by the variant ``payload``, sorted by path then message."""
+    A null payload has no violations.
+    """
+    ids = itertools.count()
+    prefix = f"__{out}"
+    levels: list[dict[str, Column]] = []
     singles: list[Column] = []
     multis: list[Column] = []
-    _check(payload, schema, [], enforce_formats, singles, multis)
-    found = F.array_compact(F.array(*singles)) if singles else F.array()
+
+    def stage(level: int, name: str, col: Column) -> None:
+        while len(levels) <= level:
+            levels.append({})
+        levels[level][name] = col
+
+    def visit(node_name: str, sch: dict, parts: list[str], depth: int) -> None:
+        unknown = set(sch) - KEYWORDS - ANNOTATIONS
+        if unknown:
+            raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+        type_name = f"{prefix}_t{next(ids)}"
+        stage(2 * depth, type_name, F.schema_of_variant(F.col(node_name)))
+        v = F.col(node_name)
+        ty = _Types(F.col(type_name))
+        path = PATH_SEPARATOR.join(parts)
+
+        def add(cond: Column, message: str) -> None:
+            singles.append(F.when(F.coalesce(cond, F.lit(False)), _violation(path, message)))
+
+        if "type" in sch:
+            names = sch["type"] if isinstance(sch["type"], list) else [sch["type"]]
+            ok = F.lit(False)
+            for n in names:
+                ok = ok | ty.of(n, v)
+            add(ty.present & ~ok, "is not of type " + " or ".join(f"'{n}'" for n in names))
+        text = F.try_variant_get(v, "$", "string")
+        if "pattern" in sch:
+            add(ty.string & ~text.rlike("(?d)" + sch["pattern"]), f"does not match '{sch['pattern']}'")
+        if "minLength" in sch:
+            add(ty.string & (F.length(text) < sch["minLength"]), f"is shorter than {sch['minLength']}")
+        if "maxLength" in sch:
+            add(ty.string & (F.length(text) > sch["maxLength"]), f"is longer than {sch['maxLength']}")
+        if "format" in sch and enforce_formats:
+            fmt = sch["format"]
+            if fmt not in FORMAT_PATTERNS:
+                raise ValueError(f"unsupported format: {fmt}")
+            add(ty.string & ~text.rlike(FORMAT_PATTERNS[fmt]), f"is not a '{fmt}'")
+        if "enum" in sch:
+            add(ty.present & ~_enum_ok(v, ty, sch["enum"]), f"is not one of {sch['enum']}")
+        if "minimum" in sch:
+            num = F.try_variant_get(v, "$", "double")
+            add(ty.number & (num < F.lit(float(sch["minimum"]))), f"is less than the minimum of {sch['minimum']}")
+
+        props = sch.get("properties", {})
+        child_names = {}
+        for key in set(props) | set(sch.get("required", [])):
+            child = f"{prefix}_n{next(ids)}"
+            child_names[key] = child
+            stage(2 * depth + 1, child, F.when(ty.object, F.try_variant_get(v, path_of(key), "variant")))
+        for key in sch.get("required", []):
+            add(ty.object & F.col(child_names[key]).isNull(), f"'{key}' is a required property")
+        extra = sch.get("additionalProperties", True)
+        if extra is False:
+            keys = F.coalesce(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")), F.array().cast("array<string>"))
+            allowed = F.array(*[F.lit(k) for k in props]).cast("array<string>")
+            multis.append(
+                F.transform(
+                    F.array_except(keys, allowed),
+                    lambda k: F.struct(
+                        F.lit(path).alias("path"),
+                        F.concat(F.lit("additional property '"), k, F.lit("' is not allowed")).alias("message"),
+                    ),
+                )
+            )
+        elif extra is not True:
+            raise ValueError("additionalProperties must be true or false")
+        for key, sub in props.items():
+            visit(child_names[key], sub, parts + [key], depth + 1)
+
+    visit(payload, schema, [], 0)
+    for level in levels:
+        df = df.withColumns(level)
+    found = F.array_compact(F.array(*singles)) if singles else F.array().cast(VIOLATION_TYPE)
     for m in multis:
         found = F.concat(found, m)
-    return F.array_sort(found)
+    temp = [name for level in levels for name in level]
+    return df.withColumn(out, F.array_sort(found)).drop(*temp)
 
 
 def error_paths(found: Column) -> Column:
