@@ -175,3 +175,34 @@ def rank_within(df: DataFrame, partition: list[str], order: list, n: int, rank_c
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# daily summaries return; the tests compare the operators with it.
+_TRADE_DATES_SQL = r"""
+WITH timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match("timestamp",
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN TRY_CAST(CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN "timestamp"
+                            ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS event_time
+  FROM raw_trades
+), dated AS (
+  SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS trade_date FROM timed
+)
+"""
+
+DAILY_INSTRUMENT_SUMMARY_SQL = _TRADE_DATES_SQL + """
+SELECT instrument, trade_date,
+  SUM(quantity) AS total_volume, AVG(price) AS avg_price, MAX(price) AS high_price, MIN(price) AS low_price,
+  COUNT(*) AS trade_count,
+  SUM(CASE WHEN direction = 'BUY' THEN quantity ELSE 0 END) AS buy_volume,
+  SUM(CASE WHEN direction = 'SELL' THEN quantity ELSE 0 END) AS sell_volume
+FROM dated GROUP BY instrument, trade_date
+"""
+
+DAILY_TRADER_METRICS_SQL = _TRADE_DATES_SQL + """
+SELECT trader_id, trade_date, COUNT(*) AS trades_count, SUM(quantity) AS total_quantity,
+  SUM(quantity * price) AS total_value, COUNT(DISTINCT instrument) AS instruments_traded
+FROM dated GROUP BY trader_id, trade_date
+"""

@@ -110,3 +110,11 @@ def enrich_traders(trades: DataFrame, traders: DataFrame) -> DataFrame:
         "source_file", "line_no", "trade_id", "trader_id", "matched", "team",
         "authorization_level", "max_trade_limit", "trade_value", "over_limit",
     )
+
+
+# Reference SQL (DuckDB) for the unknown-instrument report.
+FIND_UNKNOWN_INSTRUMENTS_SQL = """
+SELECT t.source_file, t.line_no, t.trade_id, t.instrument, t.ingested_at
+FROM raw_trades t ANTI JOIN instruments i ON t.instrument = i.instrument_code
+WHERE t.instrument IS NOT NULL AND t.instrument <> ''
+"""

@@ -169,3 +169,12 @@ def publish_outcomes(entries: DataFrame) -> DataFrame:
         F.min("position").alias("first_position"),
         F.max("position").alias("last_position"),
     )
+
+
+# Reference SQL (DuckDB) for the per-chunk publish report.
+PUBLISH_OUTCOMES_SQL = """
+SELECT batch_id, chunk_start, COUNT(*) AS entries, COUNT(error_code) AS failed_count,
+  coalesce(list(event_id ORDER BY position) FILTER (WHERE error_code IS NULL), []) AS accepted_ids,
+  MIN(position) AS first_position, MAX(position) AS last_position
+FROM publish_entries GROUP BY batch_id, chunk_start
+"""

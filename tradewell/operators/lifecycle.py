@@ -163,3 +163,24 @@ def upsert_reference_data(current: DataFrame, puts: DataFrame) -> DataFrame:
     ).select("instrument_code", *[F.col(f"__p.{c}").alias(c) for c in others])
     kept = current.select(*cols).join(latest.select("instrument_code"), "instrument_code", "left_anti")
     return kept.unionByName(latest)
+
+
+# Reference SQL (DuckDB) for the store state and the reference upsert.
+PROCESSED_TRADES_STATE_SQL = """
+SELECT instrument, trade_epoch_ms, trade_id, MAX(write_id) AS write_id,
+  arg_max(quantity, write_id) AS quantity, arg_max(price, write_id) AS price,
+  arg_max(trader_id, write_id) AS trader_id, arg_max(processing_status, write_id) AS processing_status,
+  arg_max(written_at, write_id) AS written_at
+FROM trade_state_writes GROUP BY instrument, trade_epoch_ms, trade_id
+"""
+
+UPSERT_REFERENCE_DATA_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY instrument_code ORDER BY last_updated DESC, update_id DESC) AS rn
+    FROM instrument_updates) WHERE rn = 1)
+SELECT instrument_code, sector, currency, exchange, industry, market_cap, last_updated FROM latest
+UNION ALL
+SELECT i.instrument_code, i.sector, i.currency, i.exchange, i.industry, i.market_cap, i.last_updated
+FROM instruments i ANTI JOIN latest l ON i.instrument_code = l.instrument_code
+"""

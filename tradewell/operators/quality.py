@@ -248,3 +248,28 @@ def approx_latency_percentiles(attempts: DataFrame, exact_max: int = EXACT_PERCE
         *keys, "attempts", "measured",
         p[0].alias("p50_ms"), p[1].alias("p95_ms"), p[2].alias("p99_ms"),
     )
+
+
+# Reference SQL (DuckDB) for delivery health and attempt classification.
+HEALTH_ALARMS_SQL = """
+SELECT window_start, attempts, failed, failed / attempts AS error_rate, p99_latency_ms, dead_letters,
+  dead_letters > 0 AS dlq_alarm, failed / attempts > 0.01 AS error_alarm,
+  coalesce(p99_latency_ms > 100, false) AS latency_alarm
+FROM (
+  SELECT date_trunc('hour', timezone('UTC', attempt_time)) AS window_start, COUNT(*) AS attempts,
+    COUNT(*) FILTER (WHERE succeeded = false) AS failed,
+    quantile_cont(latency_ms, 0.99) AS p99_latency_ms,
+    COUNT(*) FILTER (WHERE target = 'dead-letter') AS dead_letters
+  FROM delivery_attempts GROUP BY 1)
+"""
+
+CLASSIFY_DELIVERY_ATTEMPTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY attempt_time, attempt_id) AS rn,
+    COUNT(*) OVER (PARTITION BY message_id) AS total
+  FROM delivery_attempts)
+SELECT message_id,
+  CASE WHEN bool_or(coalesce(succeeded, false)) THEN 'DELIVERED' WHEN COUNT(*) >= 3 THEN 'DEAD' ELSE 'RETRY' END AS status,
+  MAX(total) AS attempts, CAST(COUNT(*) AS INTEGER) AS considered, arg_min(target, rn) AS target
+FROM ranked WHERE rn <= 3 GROUP BY message_id
+"""

@@ -211,3 +211,24 @@ def quarantine_invalid_events(validated: DataFrame, as_of) -> DataFrame:
         F.col("error").alias("reason"),
         F.lit(as_of).cast("timestamp").alias("quarantined_at"),
     )
+
+
+# Reference SQL (DuckDB) for the producer rule checks; the tests compare with it.
+CHECK_TRADE_RULES_SQL = """
+SELECT source_file, line_no, trade_id, e IS NULL AS valid, e AS error FROM (
+  SELECT *, CASE
+    WHEN NOT coalesce(starts_with(trade_id, 'TRD'), false) THEN 'trade_id must start with ''TRD'''
+    WHEN NOT coalesce(quantity > 0 AND NOT isnan(quantity), false) THEN 'quantity must be positive'
+    WHEN NOT coalesce(price > 0 AND NOT isnan(price), false) THEN 'price must be positive'
+    WHEN NOT coalesce(direction IN ('BUY', 'SELL'), false) THEN 'direction must be BUY or SELL'
+  END AS e FROM raw_trades)
+"""
+
+CHECK_CREDIT_RULES_SQL = """
+SELECT application_id, submitted_at, e IS NULL AS valid, e AS error FROM (
+  SELECT *, CASE
+    WHEN NOT coalesce(decision IN ('APPROVED', 'REJECTED', 'REVIEW_REQUIRED'), false)
+      THEN 'decision must be APPROVED, REJECTED, or REVIEW_REQUIRED'
+    WHEN NOT coalesce(credit_score BETWEEN 300 AND 850, false) THEN 'credit_score must be between 300 and 850'
+  END AS e FROM credit_decisions)
+"""

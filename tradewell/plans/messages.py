@@ -51,7 +51,7 @@ def _flat(enriched: DataFrame) -> DataFrame:
     )
 
 
-def enrichment_outcomes(enriched: DataFrame) -> DataFrame:
+def outcome_counts(enriched: DataFrame) -> DataFrame:
     """Messages, enriched and failed per batch."""
     return enriched.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -74,13 +74,13 @@ def enrich_trade_messages(spark: SparkSession, root: str, run_id: str = DEFAULT_
     E.build_enriched_envelopes(saved.where(F.col("status") == "ENRICHED"), run_id, run_ts).write.mode(
         "overwrite"
     ).parquet(f"{out}/enriched-events")
-    enrichment_outcomes(saved).write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcome_counts(saved).write.mode("overwrite").parquet(f"{out}/outcomes")
     return _flat(saved)
 
 
-def enrichment_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+def enrichment_outcomes(spark: SparkSession, root: str) -> DataFrame:
     enriched = enrich_messages(read_table(spark, root, "message_batches"), read_table(spark, root, "instruments"))
-    return enrichment_outcomes(enriched)
+    return outcome_counts(enriched)
 
 
 def build_enriched_envelopes(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS,
