@@ -14,7 +14,9 @@ semantics with ``$`` accepting one trailing line feed, as Python's ``re`` does.
 
 Each schema node's value and JSON type are computed once, in staged
 projections, and every rule reads those columns; the plan stays linear in the
-size of the schema.
+size of the schema.  Violations are concatenated from conditional one-element
+arrays and sorted with ``sort_array``, both of which Spark compiles to code,
+instead of filtering and sorting with lambdas, which it would interpret.
 """
 
 from __future__ import annotations
@@ -120,7 +122,11 @@ def apply_schema(df: DataFrame, payload: str, schema: dict, out: str, enforce_fo
         path = PATH_SEPARATOR.join(parts)
 
         def add(cond: Column, message: str) -> None:
-            singles.append(F.when(F.coalesce(cond, F.lit(False)), _violation(path, message)))
+            singles.append(
+                F.when(F.coalesce(cond, F.lit(False)), F.array(_violation(path, message))).otherwise(
+                    F.array().cast(VIOLATION_TYPE)
+                )
+            )
 
         if "type" in sch:
             names = sch["type"] if isinstance(sch["type"], list) else [sch["type"]]
@@ -175,11 +181,10 @@ def apply_schema(df: DataFrame, payload: str, schema: dict, out: str, enforce_fo
     visit(payload, schema, [], 0)
     for level in levels:
         df = df.withColumns(level)
-    found = F.array_compact(F.array(*singles)) if singles else F.array().cast(VIOLATION_TYPE)
-    for m in multis:
-        found = F.concat(found, m)
+    parts = singles + multis
+    found = F.concat(*parts) if parts else F.array().cast(VIOLATION_TYPE)
     temp = [name for level in levels for name in level]
-    return df.withColumn(out, F.array_sort(found)).drop(*temp)
+    return df.withColumn(out, F.sort_array(found)).drop(*temp)
 
 
 def error_paths(found: Column) -> Column:

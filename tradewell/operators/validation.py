@@ -143,7 +143,9 @@ def with_validation(events: DataFrame, schemas: dict[str, dict] | None = None) -
     )
     status = F.col("validation")
     first = F.col(FOUND)[0]
-    at_root = F.exists(F.col(FOUND), lambda x: x["path"] == "")
+    # Violations are sorted by path and the root path is the empty string, so
+    # a root violation (a missing key) exists exactly when it comes first.
+    at_root = first["path"] == ""
     return df.withColumns(
         {
             "status_code": F.when(status == "ERROR", 500).when(status == "FAILED", 400).otherwise(200).cast("int"),
