@@ -115,3 +115,20 @@ def test_unwrap(spark):
     rows = {r["event_id"]: r for r in df.collect()}
     assert rows["e0"]["detail"] == "{}" and rows["e0"]["is_object"] is True
     assert rows["e1"]["is_object"] is False and rows["e2"]["is_object"] is True
+
+
+def test_project_template(spark):
+    from tradewell.operators.routing import project_template
+    from tradewell.schemas import INSTRUMENTS
+
+    inst = spark.createDataFrame([("AAPL", "Technology", "USD", "NASDAQ", "Hardware", 5, T0),
+                                  ("MSFT", None, "USD", "NASDAQ", None, None, T0)], INSTRUMENTS)
+    rows = [("TradeExecuted", GOOD), ("TradeExecuted", GOOD.replace('"price":150.25', '"price":"150.25"')),
+            ("TradeExecuted", GOOD.replace("AAPL", "MSFT")), ("TradeExecuted", GOOD.replace("AAPL", "aapl")),
+            ("TradeExecuted", "[1]"), ("TradeCancelled", GOOD)]
+    out = {r["event_id"]: r for r in project_template(events(spark, rows), inst).collect()}
+    assert set(out) == {"e0", "e1", "e2", "e3", "e4"}
+    assert (out["e0"]["trade_id"], out["e0"]["price"], out["e0"]["sector"]) == ("TRD0000001234", 150.25, "Technology")
+    assert out["e1"]["price"] is None and out["e1"]["sector"] == "Technology"
+    assert out["e2"]["sector"] is None and out["e3"]["sector"] is None and out["e3"]["instrument"] == "aapl"
+    assert out["e4"]["trade_id"] is None and out["e4"]["sector"] is None

@@ -69,3 +69,7 @@ def scan_high_value_trades(spark: SparkSession, root: str, bound: float = 1_000_
 
 def flag_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return routing.flag_price_outliers(read_table(spark, root, "raw_trades"))
+
+
+def project_template(spark: SparkSession, root: str, template: dict | None = None) -> DataFrame:
+    return routing.project_template(_events(spark, root), read_table(spark, root, "instruments"), template)

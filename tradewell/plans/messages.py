@@ -32,7 +32,7 @@ def enrich_messages(batches: DataFrame, instruments: DataFrame) -> DataFrame:
     keyed = decoded.withColumns(
         {
             "status": F.when(failed, "FAILED").otherwise("ENRICHED"),
-            "trade_id": F.when(~failed, J.string_field(body, "trade_id")),
+            "trade_id": J.string_field(body, "trade_id"),
             "instrument": F.when(~failed, instrument),
         }
     )
