@@ -45,10 +45,10 @@ def daily_trader_metrics(trades: DataFrame) -> DataFrame:
 
 
 TOP_INSTRUMENT_DAYS_SQL = """
-SELECT `rank`, instrument, trade_date, total_volume, avg_price
+SELECT CAST(rn AS INT) AS `rank`, instrument, trade_date, total_volume, avg_price
 FROM (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_volume DESC NULLS LAST,
-                                          instrument ASC NULLS LAST, trade_date ASC) AS INT) AS `rank`,
+  SELECT ROW_NUMBER() OVER (ORDER BY total_volume DESC NULLS LAST,
+                                     instrument ASC NULLS LAST, trade_date ASC) AS rn,
          instrument, trade_date, total_volume, avg_price
   FROM (
     SELECT instrument, trade_date, SUM(quantity) AS total_volume, AVG(price) AS avg_price
@@ -59,7 +59,7 @@ FROM (
     GROUP BY instrument, trade_date
   )
 )
-WHERE `rank` <= :top
+WHERE rn <= :top
 """
 
 
