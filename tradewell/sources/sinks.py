@@ -23,10 +23,18 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_cols: list[str
 
 
 def register_table(df: DataFrame, name: str, path: str, partition_cols: list[str]) -> None:
-    """Register the Parquet files at ``path`` as catalog table ``name`` (an external table)."""
+    """Register the Parquet files at ``path`` as catalog table ``name`` (an external table).
+
+    An earlier external registration of the same name is replaced; dropping an
+    external table never removes its files.  A managed table of that name is
+    left alone and an error is raised instead.
+    """
     spark = df.sparkSession
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise RuntimeError(f"{name} exists and is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) "
         f"LOCATION '{path}'"
