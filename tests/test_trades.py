@@ -16,7 +16,7 @@ ARRIVAL = dt.datetime(2026, 2, 13, 12, 0, tzinfo=UTC)
 
 
 def trade_rows(spark, rows):
-    """Rows of (trade_id, instrument, quantity, price, trader_id, direction, timestamp)."""
+    """Landed trade rows made up for the tests: (trade_id, instrument, quantity, price, trader_id, direction, timestamp)."""
     data = [
         (tid, ins, q, p, tr, d, "NASDAQ", ts, None, ARRIVAL, "batch-a", i + 1)
         for i, (tid, ins, q, p, tr, d, ts) in enumerate(rows)
@@ -166,3 +166,19 @@ def test_fill_defaults(spark):
     assert out[0]["correlation_filled"] and len(out[0]["correlation_id"]) == 36
     assert out[1]["timestamp"] == "" and not out[1]["timestamp_filled"]
     assert out[1]["correlation_id"] == "  " and not out[1]["correlation_filled"]
+
+
+def test_credit_decision_summary(spark):
+    from tradewell.schemas import CREDIT_DECISIONS
+    import decimal
+
+    # Made-up credit decisions for the test.
+    rows = [("APPROVED", 700, "LOW", "100.00"), ("approved", 700, "LOW", "50.00"), ("REJECTED", 500, "LOW", None),
+            ("APPROVED", 800, None, "25.50")]
+    data = [(f"APP{i:010d}", "CUST1", s, d, decimal.Decimal(l) if l else None, None, r, None, ARRIVAL)
+            for i, (d, s, r, l) in enumerate(rows)]
+    out = {r["risk_category"]: r for r in analytics.credit_decision_summary(
+        spark.createDataFrame(data, CREDIT_DECISIONS)).collect()}
+    assert (out["LOW"]["decisions"], out["LOW"]["approved"], float(out["LOW"]["approved_limit"])) == (3, 1, 100.0)
+    assert out["LOW"]["approval_rate"] == pytest.approx(1 / 3)
+    assert out[None]["approved"] == 1 and out[None]["decision_date"] == dt.date(2026, 2, 13)

@@ -10,6 +10,7 @@ from tradewell.operators import validation as V
 from tradewell.schemas import BUS_EVENTS
 
 T0 = dt.datetime(2026, 2, 13, 10, 30, tzinfo=dt.timezone.utc)
+# A made-up trade payload for the tests; each case below breaks one part of it.
 GOOD = ('{"trade_id":"TRD0000001234","instrument":"AAPL","quantity":100,"price":150.25,'
         '"trader_id":"TRD001","direction":"BUY","exchange":"NASDAQ","timestamp":"2026-02-13T10:30:00Z"}')
 

@@ -206,3 +206,26 @@ SELECT trader_id, trade_date, COUNT(*) AS trades_count, SUM(quantity) AS total_q
   SUM(quantity * price) AS total_value, COUNT(DISTINCT instrument) AS instruments_traded
 FROM dated GROUP BY trader_id, trade_date
 """
+
+
+APPROVED = "APPROVED"
+
+
+def credit_decision_summary(credits: DataFrame) -> DataFrame:
+    """Per UTC submission date and risk category: decisions, approvals, approval rate and approved limit.
+
+    Decisions and risk categories are compared exactly, so ``approved`` or a
+    padded value is not an approval; rows with a null risk category form their
+    own group.
+    """
+    approved = F.col("decision") == APPROVED
+    return (
+        credits.groupBy(utc_date("submitted_at").alias("decision_date"), "risk_category")
+        .agg(
+            F.count(F.lit(1)).alias("decisions"),
+            F.count_if(approved).alias("approved"),
+            F.sum(F.when(approved, F.col("credit_limit"))).cast("decimal(28,2)").alias("approved_limit"),
+            F.avg(F.col("credit_score").cast("double")).alias("avg_score"),
+        )
+        .withColumn("approval_rate", F.col("approved") / F.col("decisions"))
+    )

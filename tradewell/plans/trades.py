@@ -82,3 +82,7 @@ def trader_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
 def risk_heatmap(spark: SparkSession, root: str, high_price_bound: float = 1_000_000.0) -> DataFrame:
     checked = enrichment.attach_traders(_timed(spark, root), read_table(spark, root, "traders"))
     return analytics.risk_heatmap(checked, high_price_bound)
+
+
+def credit_decision_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.credit_decision_summary(read_table(spark, root, "credit_decisions"))
