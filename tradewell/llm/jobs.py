@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.llm import credentials, decontamination, ngram_join, packing, tokens, toxicity
+from tradewell.llm import credentials, decontamination, ngram_join, packing, sanitisation, tokens, toxicity, vector_search
 
 SEQUENCE = 1024
 
@@ -81,3 +81,14 @@ def id_matrices(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.similar_documents(read(spark, folder, "documents"))
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and words that disclose it."""
+    found = sanitisation.private_spans(read(spark, folder, "documents"))
+    return found.select("doc_id", *counts_and_digest(F.col("spans"), sanitisation.KINDS[:4]))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return vector_search.nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

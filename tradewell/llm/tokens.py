@@ -59,6 +59,9 @@ class Encoder:
             ids = self._exact.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self._fast.decode_bytes(ids.tolist()).decode()
+
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
 

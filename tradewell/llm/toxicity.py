@@ -280,13 +280,14 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
     return fit([t for t, _ in rows], [y for _, y in rows])
 
 
-def toxicity(text: Column, model: ToxicityModel, remembered: int = 1_000_000) -> Column:
-    """Probability that each text is toxic. Null counts as empty, and an empty text gets the lowest score."""
+def toxicity(text: Column, model: ToxicityModel, remembered: int = 300_000) -> Column:
+    """Probability that each text is toxic. Null counts as empty, and an empty text gets the lowest score.
+
+    A task remembers the scores of up to ``remembered`` words, which changes no result.
+    """
     known: dict[str, float] = {}
 
-    @F.arrow_udf("double")
-    def score(text: pa.Array) -> pa.Array:
-        docs = [units(t.as_py() or "") for t in text]
+    def worst_words(docs: list[set[str]]) -> list[float]:
         fresh = list(set().union(*docs) - known.keys())
         if len(known) + len(fresh) > remembered:
             known.clear()
@@ -295,7 +296,18 @@ def toxicity(text: Column, model: ToxicityModel, remembered: int = 1_000_000) ->
         flat = list({p for ps in parts for p in ps})
         scores = dict(zip(flat, model.word_scores(flat).tolist()))
         known.update((u, max(scores[p] for p in ps)) for u, ps in zip(fresh, parts))
-        worst = np.array([max((known[u] for u in doc), default=-2.0) for doc in docs])
-        return pa.array(model.probability(np.clip(worst, -2, 2)))
+        return [max((known[u] for u in doc), default=-2.0) for doc in docs]
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        worst, docs, held = [], [], 0
+        for value in text:
+            docs.append(units(value.as_py() or ""))
+            held += len(docs[-1])
+            if held > 50_000:
+                worst += worst_words(docs)
+                docs, held = [], 0
+        worst += worst_words(docs)
+        return pa.array(model.probability(np.clip(np.array(worst), -2, 2)))
 
     return score(text)
