@@ -29,7 +29,7 @@ from tradewell.workspace import new_location
 
 WIDTH, PERCENT = 4, 85
 #: Minima in a band, and how often at most two sets of the least similarity that counts miss each other in all bands.
-ROWS, MISSED = 4, 1e-9
+ROWS, MISSED = 6, 1e-9
 #: N-grams and nodes in one block of a group.
 BLOCK_GRAMS, BLOCK_NODES = 1_000_000, 400
 #: N-grams whose partial overlaps are counted at once.

@@ -38,6 +38,6 @@ def minima(shingles: np.ndarray, orders: int) -> np.ndarray:
     """The smallest shingle under each of ``orders`` different orders, as 32-bit hashes."""
     factors = mixed(np.arange(1, orders + 1, dtype=np.uint64)) | np.uint64(1)
     out = np.full(orders, 0xFFFFFFFF, np.uint64)
-    for part in np.array_split(shingles, len(shingles) // 4096 + 1):
+    for part in np.array_split(shingles, len(shingles) // 512 + 1):
         out = np.minimum(out, (part[None, :] * factors[:, None]).min(axis=1) >> np.uint64(32))
     return out
