@@ -114,38 +114,39 @@ def test_normalize_lists_failed_and_lossy_casts(spark):
     assert out[1]["cast_errors"] == [] and out[1]["timestamp_utc"] == "2026-01-05T00:00:00.000000Z"
 
 
-def tsla_trades(spark):
-    """Twenty-five TSLA trades of 100 at 245.50, BUY when the number is even, all on one day."""
-    rows = [(f"TRD{n:010d}", "TSLA", 100.0, 245.5, "TRD003", "BUY" if n % 2 == 0 else "SELL", "2026-02-13T10:30:00Z")
-            for n in range(1000, 1025)]
+def one_day(spark):
+    """Twenty-three made-up trades of one instrument on one day; every third is a sale."""
+    rows = [(f"TRD{n:010d}", "WXY", 10.0 + n, 40.0, "TRD870", "SELL" if n % 3 == 0 else "BUY", "2026-01-20T08:15:00Z")
+            for n in range(23)]
     return trade_rows(spark, rows)
 
 
 def test_daily_summary_by_hand(spark):
-    out = analytics.daily_instrument_summary(T.with_trade_time(tsla_trades(spark))).collect()
+    out = analytics.daily_instrument_summary(T.with_trade_time(one_day(spark))).collect()
     assert len(out) == 1
-    r = out[0]
+    r, sold = out[0], sum(10 + n for n in range(0, 23, 3))
+    total = sum(10 + n for n in range(23))
     assert (r["total_volume"], r["buy_volume"], r["sell_volume"], r["avg_price"], r["trade_count"]) == (
-        2500.0, 1300.0, 1200.0, 245.5, 25)
+        total, total - sold, sold, 40.0, 23)
 
 
 def test_trader_metrics_by_hand(spark):
-    rows = [("TRD0000001234", "AAPL", 100.0, 150.25, "TRD001", "BUY", "2026-02-13T10:30:00Z"),
-            ("TRD0000001235", "GOOGL", 50.0, 2850.75, "TRD002", "SELL", "2026-02-13T10:30:00Z"),
-            ("TRD0000001236", "MSFT", 200.0, 375.50, "TRD001", "BUY", "2026-02-13T10:30:00Z")]
+    # Made-up trades of two traders.
+    rows = [("TRD0000000007", "WXY", 3.0, 11.5, "TRD870", "SELL", "2026-01-20T08:15:00Z"),
+            ("TRD0000000008", "KLM", 8.0, 2.25, "TRD871", "BUY", "2026-01-20T08:16:00Z"),
+            ("TRD0000000009", "KLM", 5.0, 2.5, "TRD870", "BUY", "2026-01-20T08:17:00Z")]
     out = {r["trader_id"]: r for r in analytics.daily_trader_metrics(T.with_trade_time(trade_rows(spark, rows))).collect()}
-    assert (out["TRD001"]["trades_count"], out["TRD001"]["total_quantity"], out["TRD001"]["instruments_traded"]) == (2, 300.0, 2)
-    assert out["TRD001"]["total_value"] == pytest.approx(90125.0)
-    assert out["TRD002"]["total_value"] == pytest.approx(142537.5)
+    assert (out["TRD870"]["trades_count"], out["TRD870"]["total_quantity"], out["TRD870"]["instruments_traded"]) == (2, 8.0, 2)
+    assert out["TRD870"]["total_value"] == pytest.approx(47.0)
+    assert out["TRD871"]["total_value"] == pytest.approx(18.0)
 
 
 def test_chunks_of_ten(spark):
-    df = tsla_trades(spark)
+    df = one_day(spark)
     chunked = events.chunk_event_batches(df.unionByName(df.limit(3))).orderBy("line_no").collect()
-    assert len(chunked) == 25
-    assert [r["chunk_start"] for r in chunked] == [0] * 10 + [10] * 10 + [20] * 5
+    assert [r["position"] for r in chunked] == list(range(23))
+    assert [r["chunk_start"] for r in chunked] == [0] * 10 + [10] * 10 + [20] * 3
     assert {r["correlation_id"] for r in chunked} == {"batch-a-0", "batch-a-10", "batch-a-20"}
-    assert [r["position"] for r in chunked] == list(range(25))
 
 
 def test_trade_envelope_round_trip(spark):

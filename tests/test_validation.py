@@ -11,8 +11,8 @@ from tradewell.schemas import BUS_EVENTS
 
 T0 = dt.datetime(2026, 2, 13, 10, 30, tzinfo=dt.timezone.utc)
 # A made-up trade payload for the tests; each case below breaks one part of it.
-GOOD = ('{"trade_id":"TRD0000001234","instrument":"AAPL","quantity":100,"price":150.25,'
-        '"trader_id":"TRD001","direction":"BUY","exchange":"NASDAQ","timestamp":"2026-02-13T10:30:00Z"}')
+GOOD = ('{"trade_id":"TRD0000000777","instrument":"WXY","quantity":36,"price":71.5,'
+        '"trader_id":"TRD870","direction":"SELL","exchange":"XLON","timestamp":"2026-01-20T08:15:00Z"}')
 
 
 def events(spark, rows):
@@ -21,25 +21,30 @@ def events(spark, rows):
 
 
 CASES = [
-    ("TradeExecuted", GOOD, "SUCCESS", 200, None, "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace("TRD0000001234", "TRD0000001234\\n"), "SUCCESS", 200, None, "TRD0000001234\n"),
-    ("TradeExecuted", GOOD.replace("TRD0000001234", "TRD0000001234\\r"), "FAILED", 400, ["trade_id"], "TRD0000001234\r"),
-    ("TradeExecuted", GOOD.replace('"quantity":100', '"quantity":"100"'), "FAILED", 400, ["quantity"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"quantity":100', '"quantity":true'), "FAILED", 400, ["quantity"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"quantity":100', '"quantity":0.5'), "FAILED", 400, ["quantity"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"price":150.25', '"price":0.001'), "FAILED", 400, ["price"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"price":150.25', '"price":0.01'), "SUCCESS", 200, None, "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"exchange":"NASDAQ"', '"exchange":null'), "FAILED", 400, ["exchange"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"instrument":"AAPL"', '"instrument":""'), "FAILED", 400, ["instrument"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"instrument":"AAPL"', '"instrument":"ABCDEFGHIJ"'), "SUCCESS", 200, None, "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"instrument":"AAPL"', '"instrument":"ABCDEFGHIJK"'), "FAILED", 400, ["instrument"], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"instrument":"AAPL",', ''), "FAILED", 400, [], "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"direction":"BUY"', '"direction":"buy"').replace('"quantity":100', '"quantity":-1'),
-     "FAILED", 400, ["direction"], "TRD0000001234"),
-    ("TradeExecuted", GOOD[:-1] + ',"desk":"D1"}', "SUCCESS", 200, None, "TRD0000001234"),
-    ("TradeExecuted", GOOD.replace('"trade_id":"TRD0000001234"', '"trade_id":1234'), "FAILED", 400, ["trade_id"], "UNKNOWN"),
+    ("TradeExecuted", GOOD, "SUCCESS", 200, None, "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace("TRD0000000777", "TRD0000000777\\n"), "SUCCESS", 200, None, "TRD0000000777\n"),
+    ("TradeExecuted", GOOD.replace("TRD0000000777", "TRD0000000777\\r"), "FAILED", 400, ["trade_id"], "TRD0000000777\r"),
+    ("TradeExecuted", GOOD.replace('"quantity":36', '"quantity":"100"'), "FAILED", 400, ["quantity"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"quantity":36', '"quantity":true'), "FAILED", 400, ["quantity"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"quantity":36', '"quantity":0.5'), "FAILED", 400, ["quantity"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"price":71.5', '"price":0.001'), "FAILED", 400, ["price"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"price":71.5', '"price":0.01'), "SUCCESS", 200, None, "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"exchange":"XLON"', '"exchange":null'), "FAILED", 400, ["exchange"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"instrument":"WXY"', '"instrument":""'), "FAILED", 400, ["instrument"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"instrument":"WXY"', '"instrument":"ABCDEFGHIJ"'), "SUCCESS", 200, None, "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"instrument":"WXY"', '"instrument":"ABCDEFGHIJK"'), "FAILED", 400, ["instrument"], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"instrument":"WXY",', ''), "FAILED", 400, [], "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"direction":"SELL"', '"direction":"sell"').replace('"quantity":36', '"quantity":-1'),
+     "FAILED", 400, ["direction"], "TRD0000000777"),
+    ("TradeExecuted", GOOD[:-1] + ',"desk":"D1"}', "SUCCESS", 200, None, "TRD0000000777"),
+    ("TradeExecuted", GOOD.replace('"trade_id":"TRD0000000777"', '"trade_id":777'), "FAILED", 400, ["trade_id"], "UNKNOWN"),
     ("TradeExecuted", GOOD[:-1], "ERROR", 500, None, None),
-    ("TradeExecuted", '{"trade_id":"TRD0000001234","trade_id":"TRD0000001235"}', "ERROR", 500, None, None),
+    ("TradeExecuted", GOOD + " junk", "ERROR", 500, None, None),
+    ("TradeExecuted", GOOD + GOOD, "ERROR", 500, None, None),
+    ("TradeExecuted", GOOD + "," + GOOD, "ERROR", 500, None, None),
+    ("TradeExecuted", GOOD + "]", "ERROR", 500, None, None),
+    ("TradeExecuted", GOOD + "],[" + GOOD, "ERROR", 500, None, None),
+    ("TradeExecuted", '{"trade_id":"TRD0000000777","trade_id":"TRD0000000778"}', "ERROR", 500, None, None),
     ("TradeExecuted", "[1,2]", "FAILED", 400, [], "UNKNOWN"),
     ("TradeExecuted", "null", "FAILED", 400, [], "UNKNOWN"),
     ("TradeExecuted", None, "FAILED", 400, [], "UNKNOWN"),
@@ -75,7 +80,7 @@ def test_missing_keys_are_root_violations(spark):
 
 def test_trade_contract(spark):
     enriched = GOOD[:-1] + ',"instrument_metadata":{"currency":"usd","sector":"Tech","other":1},"desk":"D1","notes":"x"}'
-    no_ts = GOOD.replace(',"timestamp":"2026-02-13T10:30:00Z"', "")
+    no_ts = GOOD.replace(',"timestamp":"2026-01-20T08:15:00Z"', "")
     df = V.validate_trade_contract(events(spark, [("TradeEnriched", enriched), ("TradeExecuted", no_ts),
                                                   ("TradeExecuted", GOOD), ("CreditDecisionMade", GOOD)]))
     rows = {r["event_id"]: r for r in df.collect()}
@@ -122,14 +127,14 @@ def test_project_template(spark):
     from tradewell.operators.routing import project_template
     from tradewell.schemas import INSTRUMENTS
 
-    inst = spark.createDataFrame([("AAPL", "Technology", "USD", "NASDAQ", "Hardware", 5, T0),
-                                  ("MSFT", None, "USD", "NASDAQ", None, None, T0)], INSTRUMENTS)
-    rows = [("TradeExecuted", GOOD), ("TradeExecuted", GOOD.replace('"price":150.25', '"price":"150.25"')),
-            ("TradeExecuted", GOOD.replace("AAPL", "MSFT")), ("TradeExecuted", GOOD.replace("AAPL", "aapl")),
+    inst = spark.createDataFrame([("WXY", "Technology", "USD", "XLON", "Hardware", 5, T0),
+                                  ("MSFT", None, "USD", "XLON", None, None, T0)], INSTRUMENTS)
+    rows = [("TradeExecuted", GOOD), ("TradeExecuted", GOOD.replace('"price":71.5', '"price":"71.5"')),
+            ("TradeExecuted", GOOD.replace("WXY", "MSFT")), ("TradeExecuted", GOOD.replace("WXY", "aapl")),
             ("TradeExecuted", "[1]"), ("TradeCancelled", GOOD)]
     out = {r["event_id"]: r for r in project_template(events(spark, rows), inst).collect()}
     assert set(out) == {"e0", "e1", "e2", "e3", "e4"}
-    assert (out["e0"]["trade_id"], out["e0"]["price"], out["e0"]["sector"]) == ("TRD0000001234", 150.25, "Technology")
+    assert (out["e0"]["trade_id"], out["e0"]["price"], out["e0"]["sector"]) == ("TRD0000000777", 71.5, "Technology")
     assert out["e1"]["price"] is None and out["e1"]["sector"] == "Technology"
     assert out["e2"]["sector"] is None and out["e3"]["sector"] is None and out["e3"]["instrument"] == "aapl"
     assert out["e4"]["trade_id"] is None and out["e4"]["sector"] is None

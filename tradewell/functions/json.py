@@ -12,13 +12,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_LAST = "end-of-value"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse(text: Column | str) -> Column:
-    """Variant of the text, null when it is not valid JSON (or has duplicate keys)."""
-    return F.try_parse_json(_col(text))
+    """Variant of the text, null when it is not exactly one valid JSON value (or has duplicate keys).
+
+    Spark's parser stops after the first value.  The text is therefore parsed as the
+    first of two elements of an array, which anything after the value would break.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_LAST}"]'))), "$", "array<variant>")
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.try_variant_get(p[1], "$", "string") == F.lit(_LAST)))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def is_object(v: Column) -> Column:

@@ -137,15 +137,15 @@ def late_trade_arrivals(trades: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_traders(trades: DataFrame, rsd: float = 0.03) -> DataFrame:
-    """Per instrument and trade date: exact trades and a HyperLogLog++ estimate of distinct traders.
+def approx_distinct_traders(trades: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per instrument and trade date: exact trades and a HyperLogLog estimate of distinct traders.
 
     The sketch keeps a fixed-size buffer per group, so memory does not grow
     with the number of traders.
     """
     return trades.groupBy("instrument", "trade_date").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.approx_count_distinct("trader_id", rsd).cast("double").alias("traders_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("trader_id", log_size)), F.lit(0)).cast("double").alias("traders_estimate"),
     )
 
 

@@ -1,8 +1,8 @@
 """Enrichment of trades with instrument and trader reference data.
 
-Reference tables are small and fixed in size, so the lookups are broadcast
-hash joins behind a row-count check (see ``joins.checked_broadcast``); the
-trade side is never shuffled and a hot instrument costs nothing extra.
+Reference tables are small, so Spark broadcasts them by their size in bytes and
+never shuffles the trades; a reference that outgrows that limit is joined by a
+shuffle, where adaptive execution splits a hot instrument.
 Keys match exactly: case and spaces matter and a null key matches nothing.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewell.operators.joins import checked_broadcast
 from tradewell.schemas import METADATA_DEFAULTS
 
 _REF = "__ref"
@@ -45,7 +44,7 @@ def attach_instruments(trades: DataFrame, instruments: DataFrame, key: str | Col
 
     ``instruments`` must hold each code once.
     """
-    ref = checked_broadcast(_instrument_ref(instruments))
+    ref = (_instrument_ref(instruments))
     k = F.col(key) if isinstance(key, str) else key
     joined = trades.join(ref, k == F.col(f"{_REF}_code"), "left")
     meta = metadata_struct(
@@ -68,7 +67,7 @@ def enrich_instruments(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def find_unknown_instruments(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Trades whose non-empty instrument code has no reference row (an anti join)."""
-    codes = checked_broadcast(instruments.select(F.col("instrument_code").alias(f"{_REF}_code")))
+    codes = (instruments.select(F.col("instrument_code").alias(f"{_REF}_code")))
     named = trades.where(F.col("instrument").isNotNull() & (F.col("instrument") != ""))
     return named.join(codes, F.col("instrument") == F.col(f"{_REF}_code"), "left_anti").select(
         "source_file", "line_no", "trade_id", "instrument", "ingested_at"
@@ -86,7 +85,7 @@ def split_missing_instrument(trades: DataFrame) -> DataFrame:
 
 def attach_traders(trades: DataFrame, traders: DataFrame) -> DataFrame:
     """Left lookup adding trader team, level and limit, the trade value and the over-limit flag."""
-    ref = checked_broadcast(
+    ref = (
         traders.select(
             F.col("trader_id").alias(f"{_REF}_trader"),
             F.col("team"),

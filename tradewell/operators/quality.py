@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tradewell.functions import json as J
 from tradewell.functions.timestamps import utc_date, utc_hour_start
 from tradewell.operators.analytics import rank_within
-from tradewell.operators.joins import checked_broadcast
+from tradewell.operators.percentiles import percentiles
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -22,8 +22,7 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, distinct values, text min/max, numeric min/max/mean/quartiles.
 
-    All statistics come from one aggregation over the table; quartiles use
-    linear interpolation between closest ranks.
+    Quartiles use linear interpolation between closest ranks.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     specs = []
@@ -38,7 +37,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
             d = c.cast("double")
             aggs += [
                 F.min(d).alias(f"nmin{i}"), F.max(d).alias(f"nmax{i}"), F.avg(d).alias(f"mean{i}"),
-                F.percentile(d, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             ]
         specs.append((i, f, is_text, is_num))
     stats = df.agg(*aggs)
@@ -58,12 +56,15 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 (F.col(f"nmin{i}") if is_num else num_null).alias("num_min"),
                 (F.col(f"nmax{i}") if is_num else num_null).alias("num_max"),
                 (F.col(f"mean{i}") if is_num else num_null).alias("mean"),
-                (F.col(f"q{i}")[0] if is_num else num_null).alias("q1"),
-                (F.col(f"q{i}")[1] if is_num else num_null).alias("median"),
-                (F.col(f"q{i}")[2] if is_num else num_null).alias("q3"),
             )
         )
-    return stats.select(F.inline(F.array(*rows)))
+    profile = stats.select(F.inline(F.array(*rows)))
+    numbers = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("double").alias("value"))
+               for _, f, _, is_num in specs if is_num]
+    if not numbers:
+        return profile.withColumns({c: num_null for c in ("q1", "median", "q3")})
+    quartiles = percentiles(df.select(F.inline(F.array(*numbers))), ["column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return profile.join(quartiles, "column_name", "left").select(*profile.columns, "q1", "median", "q3")
 
 
 NOT_NULL_RULES = ["trade_id", "instrument", "quantity", "price", "trader_id", "direction"]
@@ -134,7 +135,7 @@ def discover_event_schemas(events: DataFrame) -> DataFrame:
     seen = field_types(events).groupBy("detail_type", "field", "json_type").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    return seen.join(checked_broadcast(object_payload_counts(events)), "detail_type", "inner").select(
+    return seen.join((object_payload_counts(events)), "detail_type", "inner").select(
         "detail_type", "field", "json_type", "occurrences", "payloads"
     )
 
@@ -178,12 +179,14 @@ DEAD_LETTER_TARGET = "dead-letter"
 
 def health_alarms(attempts: DataFrame, error_rate_limit: float = 0.01, p99_limit_ms: float = 100.0) -> DataFrame:
     """Per UTC hour: attempts, failures, error rate, exact p99 latency, dead letters and alarms."""
-    hourly = attempts.groupBy(utc_hour_start("attempt_time").alias("window_start")).agg(
+    timed = attempts.withColumn("window_start", utc_hour_start("attempt_time"))
+    hourly = timed.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("succeeded") == F.lit(False)).alias("failed"),
-        F.percentile(F.col("latency_ms"), 0.99).alias("p99_latency_ms"),
         F.count_if(F.col("target") == DEAD_LETTER_TARGET).alias("dead_letters"),
     )
+    slowest = percentiles(timed, ["window_start"], "latency_ms", {"p99_latency_ms": 0.99}).withColumnRenamed("window_start", "__start")
+    hourly = hourly.join(slowest, F.col("window_start").eqNullSafe(F.col("__start")), "left")
     return with_alarms(hourly, error_rate_limit, p99_limit_ms)
 
 
@@ -218,36 +221,15 @@ def classify_delivery_attempts(attempts: DataFrame, max_receive: int = MAX_RECEI
     return decided.join(totals, "message_id").select("message_id", status.alias("status"), "attempts", "considered", "target")
 
 
-# Groups with at most this many measured latencies get exact percentiles.
-EXACT_PERCENTILE_MAX = 10_000
-PERCENTILES = [0.5, 0.95, 0.99]
-
-
-def approx_latency_percentiles(attempts: DataFrame, exact_max: int = EXACT_PERCENTILE_MAX,
-                               accuracy: int = 10_000) -> DataFrame:
-    """Per target and UTC day: attempts, measured, and p50, p95 and p99 latency estimates.
-
-    Small groups get exact (interpolated) percentiles; groups above
-    ``exact_max`` measured values get ``percentile_approx`` with rank error
-    below ``1/accuracy``, so their buffers stay fixed in size.
-    """
+def latency_percentiles(attempts: DataFrame) -> DataFrame:
+    """Per target and UTC day: attempts, measured, and the p50, p95 and p99 latency."""
     keyed = attempts.withColumn("attempt_date", utc_date("attempt_time"))
     keys = ["target", "attempt_date"]
-    counts = keyed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("attempts"), F.count("latency_ms").alias("measured")
-    )
-    small = checked_broadcast(counts.where(F.col("measured") <= exact_max).select(*keys))
-    large = checked_broadcast(counts.where(F.col("measured") > exact_max).select(*keys))
-    lat = F.col("latency_ms")
-    exact = keyed.join(small, keys, "left_semi").groupBy(*keys).agg(F.percentile(lat, PERCENTILES).alias("__p"))
-    approx = keyed.join(large, keys, "left_semi").groupBy(*keys).agg(
-        F.percentile_approx(lat, PERCENTILES, accuracy).cast("array<double>").alias("__p")
-    )
-    p = F.col("__p")
-    return counts.join(exact.unionByName(approx), keys, "left").select(
-        *keys, "attempts", "measured",
-        p[0].alias("p50_ms"), p[1].alias("p95_ms"), p[2].alias("p99_ms"),
-    )
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"), F.count("latency_ms").alias("measured"))
+    found = percentiles(keyed, keys, "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    found = found.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = F.col("target").eqNullSafe(F.col("__target")) & F.col("attempt_date").eqNullSafe(F.col("__attempt_date"))
+    return counts.join(found, same, "left").select(*keys, "attempts", "measured", "p50_ms", "p95_ms", "p99_ms")
 
 
 # Reference SQL (DuckDB) for delivery health and attempt classification.

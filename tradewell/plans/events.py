@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewell.operators import routing, validation as V
+from tradewell.sources import event_log
 from tradewell.sources.tables import read_table
+from tradewell.workspace import new_location
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +61,30 @@ def replay_archive(spark: SparkSession, root: str, start: str = "2026-02-02T00:0
     return routing.replay_archive(_events(spark, root), start, end, sources, detail_types)
 
 
+LARGE_PURCHASES = {
+    "source": ["investment.trading"],
+    "detail-type": ["TradeExecuted"],
+    "detail": {"direction": ["BUY"], "quantity": [{"numeric": [">=", 100]}]},
+}
+
+
+def replay_by_pattern(spark: SparkSession, root: str, start: str = "2026-02-02T00:00:00Z", end: str = "2026-02-09T00:00:00Z",
+                      pattern: dict | None = None, log_path: str | None = None) -> DataFrame:
+    """Replay the archived events of a time range that match a pattern, in order, into the event log.
+
+    Redelivered events are replayed once.  The replay is written before it is
+    appended and returned, so both hold the same events.
+    """
+    work = new_location(spark, "replay")
+    events = _events(spark, root).where(F.col("event_time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    routing.replay_archive(events.dropDuplicates(), start, end, pattern=pattern or LARGE_PURCHASES).write.parquet(work)
+    replayed = spark.read.parquet(work)
+    envelopes = replayed.join(events.dropDuplicates(["event_id"]).select("event_id", "event_bus_name", "resources"), "event_id")
+    event_log.append_published(
+        envelopes.select("event_id", "source", "detail_type", "detail", "event_bus_name", "resources"), log_path or f"{work}-log")
+    return replayed
+
+
 def filter_low_value_trades(spark: SparkSession, root: str, threshold: float = 1_000.0) -> DataFrame:
     return routing.filter_low_value_trades(read_table(spark, root, "raw_trades"), threshold)
 

@@ -18,6 +18,9 @@ UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=UTC)
 
 
+ROW_COUNTS = "trades_read bigint, instrument_summaries bigint, trader_summaries bigint"
+
+
 def run_trade_aggregation(spark: SparkSession, trades: DataFrame, output: str, as_of=DEFAULT_AS_OF,
                           database: str | None = None) -> dict:
     """The daily aggregation job.
@@ -34,9 +37,7 @@ def run_trade_aggregation(spark: SparkSession, trades: DataFrame, output: str, a
     instruments = analytics.daily_instrument_summary(timed).withColumns(
         {"processed_timestamp": stamp, "processing_date": utc_date(stamp)}
     )
-    traders = analytics.daily_trader_metrics(timed).withColumns(
-        {"processed_timestamp": stamp, "processing_date": utc_date(stamp)}
-    )
+    traders = analytics.daily_trader_metrics(timed)
     inst_obs, trader_obs = Observation("instrument_summaries"), Observation("trader_summaries")
     inst_path, trader_path = f"{output}/daily_instrument_summary", f"{output}/daily_trader_metrics"
     sinks.write_partitioned_parquet(instruments.observe(inst_obs, F.count(F.lit(1)).alias("rows")), inst_path, ["trade_date"])
@@ -44,10 +45,13 @@ def run_trade_aggregation(spark: SparkSession, trades: DataFrame, output: str, a
     prefix = f"{database}." if database else ""
     sinks.register_table(spark.read.parquet(inst_path), f"{prefix}daily_instrument_summary", inst_path, ["trade_date"])
     sinks.register_table(spark.read.parquet(trader_path), f"{prefix}daily_trader_metrics", trader_path, ["trade_date"])
-    return {
+    counts = {
         "trades_read": read_obs.get["rows"],
         "instrument_summaries": inst_obs.get["rows"],
         "trader_summaries": trader_obs.get["rows"],
+    }
+    spark.createDataFrame([tuple(counts.values())], ROW_COUNTS).write.mode("overwrite").parquet(f"{output}/row_counts")
+    return counts | {
         "instrument_path": inst_path,
         "trader_path": trader_path,
     }
@@ -72,7 +76,7 @@ def job_row_counts(spark: SparkSession, root: str, output: str | None = None) ->
     result = run_trade_aggregation(spark, read_table(spark, root, "raw_trades"), out)
     return spark.createDataFrame(
         [(result["trades_read"], result["instrument_summaries"], result["trader_summaries"])],
-        "trades_read bigint, instrument_summaries bigint, trader_summaries bigint",
+        ROW_COUNTS,
     )
 
 

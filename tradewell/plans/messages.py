@@ -27,7 +27,8 @@ def enrich_messages(batches: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per message with ``status`` (ENRICHED or FAILED) and metadata for enriched ones."""
     decoded = messages.explode_messages(batches)
     body = F.col(messages.BODY)
-    instrument = J.string_field(body, "instrument")
+    # Any value but null and the empty string names an instrument, also a number.
+    instrument = F.try_variant_get(body, J.path_of("instrument"), "string")
     failed = body.isNull() | (F.coalesce(instrument, F.lit("")) == "")
     keyed = decoded.withColumns(
         {

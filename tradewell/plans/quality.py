@@ -35,4 +35,4 @@ def classify_delivery_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return Q.approx_latency_percentiles(read_table(spark, root, "delivery_attempts"))
+    return Q.latency_percentiles(read_table(spark, root, "delivery_attempts"))

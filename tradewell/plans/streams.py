@@ -21,6 +21,8 @@ from tradewell.streaming import jobs
 from tradewell.streaming.runner import land_by_date, read_landed_stream
 from tradewell.workspace import new_location
 
+#: Landed files that one batch of a stream reads at most.
+FILES_PER_BATCH = 1000
 DEFAULT_RUN_ID = "stream-enrichment"
 DEFAULT_RUN_TS = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -54,9 +56,9 @@ def stream_deduplicate(spark: SparkSession, root: str) -> DataFrame:
 def stream_trading_volume(spark: SparkSession, root: str, width: str = "5 minutes") -> DataFrame:
     work = new_location(spark, "stream-volume")
     query = jobs.stream_trading_volume(_landed_events(spark, root, work), f"{work}/volume", f"{work}/checkpoint", width)
-    closed = spark.read.parquet(f"{work}/volume")
     rest = jobs.close_volume_windows(read_table(spark, root, "bus_events"), query, width)
-    return closed.unionByName(rest)
+    rest.write.parquet(f"{work}/volume/batch_id={jobs.CLOSED}")
+    return spark.read.parquet(f"{work}/volume").drop("batch_id")
 
 
 def stream_health_alarms(spark: SparkSession, root: str) -> DataFrame:
@@ -65,13 +67,13 @@ def stream_health_alarms(spark: SparkSession, root: str) -> DataFrame:
     land_by_date(attempts, f"{work}/attempts", "attempt_time")
     stream = read_landed_stream(spark, f"{work}/attempts", DELIVERY_ATTEMPTS)
     query = jobs.stream_health_alarms(stream, f"{work}/health", f"{work}/checkpoint")
-    closed = spark.read.parquet(f"{work}/health")
-    return closed.unionByName(jobs.close_health_windows(attempts, query))
+    jobs.close_health_windows(attempts, query).write.parquet(f"{work}/health/batch_id={jobs.CLOSED}")
+    return spark.read.parquet(f"{work}/health").drop("batch_id")
 
 
 def _landed_trades_stream(spark: SparkSession, path: str) -> DataFrame:
     schema = landing.landed_schema(RAW_TRADES)
-    return spark.readStream.schema(schema).parquet(path).drop(*landing.PARTITION_COLUMNS)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path).drop(*landing.PARTITION_COLUMNS)
 
 
 def incremental_daily_summary(spark: SparkSession, root: str) -> DataFrame:

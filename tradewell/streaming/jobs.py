@@ -79,6 +79,18 @@ def successful_trades(events: DataFrame, delay: str) -> DataFrame:
     )
 
 
+#: The partition of a sink that holds the windows closed at the end of a bounded input.
+CLOSED = -1
+
+
+def _batch_writer(output: str):
+    """Write each batch to its own partition, so that one replayed after a restart repeats nothing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return write
+
+
 def volume_windows(trades: DataFrame, width: str) -> DataFrame:
     return trades.groupBy(F.window("event_time", width).alias("w"), "instrument").agg(
         F.count(F.lit(1)).alias("trades"), F.sum("quantity").alias("volume")
@@ -94,7 +106,7 @@ def stream_trading_volume(events: DataFrame, output: str, checkpoint: str, width
     tells which windows are still open.
     """
     windows = volume_windows(successful_trades(events, delay), width)
-    return run_available(windows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    return run_available(windows.writeStream.foreachBatch(_batch_writer(output)).outputMode("append"), checkpoint)
 
 
 def close_volume_windows(archive: DataFrame, query, width: str = "5 minutes") -> DataFrame:
@@ -129,7 +141,7 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
 def stream_health_alarms(attempts: DataFrame, output: str, checkpoint: str, delay: str = "10 minutes"):
     """Hourly delivery health with alarms, each hour emitted once its window closes."""
     hourly = quality.with_alarms(hourly_health(attempts.withWatermark("attempt_time", delay)))
-    return run_available(hourly.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    return run_available(hourly.writeStream.foreachBatch(_batch_writer(output)).outputMode("append"), checkpoint)
 
 
 def close_health_windows(attempts: DataFrame, query) -> DataFrame:
@@ -155,10 +167,11 @@ def incremental_daily_summary(trades: DataFrame, staging: str, summary: str, che
         timed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "trade_date", "batch_id"
         ).parquet(staging)
-        touched = timed.select("trade_date").distinct()
-        staged = spark.read.parquet(staging)
-        rows = staged.join(touched.withColumnRenamed("trade_date", "__d"),
-                           staged["trade_date"].eqNullSafe(F.col("__d")), "left_semi")
+        # A batch touches few dates; as values they prune the staged partitions.
+        touched = [r["trade_date"] for r in timed.select("trade_date").distinct().collect()]
+        date = F.col("trade_date")
+        chosen = date.isin([d for d in touched if d is not None])
+        rows = spark.read.parquet(staging).where(chosen | date.isNull() if None in touched else chosen)
         fresh = analytics.daily_instrument_summary(rows)
         fresh.repartition("trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "trade_date"
@@ -175,8 +188,11 @@ def scan_incremental(trades: DataFrame, output: str, checkpoint: str) -> list[in
     partition instead of adding it twice.
     """
 
+    written: list[int] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        written.append(batch_id)
 
-    query = run_available(trades.writeStream.foreachBatch(write_batch), checkpoint)
-    return sorted({p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0})
+    run_available(trades.writeStream.foreachBatch(write_batch), checkpoint)
+    return sorted(set(written))
