@@ -44,7 +44,7 @@ def check_credit_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_events(spark: SparkSession, root: str) -> DataFrame:
-    return routing.route_events(V.with_validation(_events(spark, root)))
+    return routing.route_events(V.with_validation(_events(spark, root))).select("event_id", "detail_type", "target")
 
 
 def match_event_pattern(spark: SparkSession, root: str, pattern: dict | None = None) -> DataFrame:
