@@ -10,7 +10,6 @@ branches that they attend to besides themselves.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewell.llm.tokens import Encoder
+from tradewell.llm import tokens
 from tradewell.operators.ordering import number_within
 from tradewell.workspace import new_location
 
@@ -50,7 +49,7 @@ _CHAIN = "conv_id long, depth int, node binary, step long, position long, length
 def _chain(conversations: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     """Every turn with its tokens and a hash of all turns up to it."""
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        encoder = tokens.encoder(tokenizer_dir)
         current = None
         for batch in batches:
             rows = []
@@ -119,7 +118,7 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
 def read_back(branches: DataFrame, through: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``conv_id``, ``formatted`` and ``learned``, the formatted text and the texts under the loss mask, from the trees."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        encoder = tokens.encoder(tokenizer_dir)
         for batch in batches:
             formatted, learned = [], []
             for row in batch.select(["parts"]).to_pylist():

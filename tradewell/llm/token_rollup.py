@@ -8,7 +8,6 @@ can arrive in any order, and a batch that is sent or written twice counts once.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.llm.tokens import Encoder
+from tradewell.llm.tokens import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
 _DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
@@ -25,10 +24,10 @@ _DELTAS = "source string, lang string, tokenizer string, documents long, tokens
 def token_counts(changes: DataFrame, tokenizers: list[str], tokenizer_dir: str | None = None) -> DataFrame:
     """``source``, ``lang``, ``tokenizer``, ``sign`` and ``tokens`` of every change (text, source, lang, sign)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = [Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in tokenizers]
+        encoders = [encoder(tokenizer_dir, name) for name in tokenizers]
         for batch in batches:
-            for name, encoder in zip(tokenizers, encoders):
-                tokens = [len(encoder.encode(t.as_py() or "")) // 4 for t in batch.column(0)]
+            for name, known in zip(tokenizers, encoders):
+                tokens = [len(known.encode(t.as_py() or "")) // 4 for t in batch.column(0)]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[1:], pa.array([name] * len(tokens)), pa.array(tokens, pa.int64())],
                     ["source", "lang", "sign", "tokenizer", "tokens"])

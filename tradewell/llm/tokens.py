@@ -7,6 +7,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ class Encoder:
         return self._fast.decode_bytes(ids.tolist()).decode()
 
 
+@lru_cache(maxsize=4)
+def encoder(folder: str | None = None, name: str = VOCABULARY) -> Encoder:
+    """The encoder of a vocabulary in ``folder`` or TOKENIZER_DIR, read once by each process for all its tasks."""
+    return Encoder(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
 
 
@@ -77,13 +84,13 @@ def token_pieces(documents: DataFrame, size: int, tokenizer_dir: str | None = No
     the task that made them.  A repeated or null ``doc_id`` is kept as it is.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+        encode = encoder(tokenizer_dir, name).encode
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         last = np.array([end], "<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + last
+                ids = encode(text.as_py() or "") + last
                 total, at, piece = len(ids) // 4, 0, 0
                 while at < total:
                     length = (total - 1) % size + 1 if at == 0 else size
