@@ -229,3 +229,55 @@ def credit_decision_summary(credits: DataFrame) -> DataFrame:
         )
         .withColumn("approval_rate", F.col("approved") / F.col("decisions"))
     )
+
+
+# Reference SQL (DuckDB) for the reports.
+TOP_INSTRUMENT_DAYS_REFERENCE_SQL = _TRADE_DATES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY SUM(quantity) DESC NULLS LAST, instrument NULLS LAST, trade_date) AS INTEGER) AS "rank",
+  instrument, trade_date, SUM(quantity) AS total_volume, AVG(price) AS avg_price
+FROM dated WHERE price > 100 AND trade_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'
+GROUP BY instrument, trade_date ORDER BY 1 LIMIT 100
+"""
+
+SECTOR_DAILY_SUMMARY_SQL = _TRADE_DATES_SQL + """
+SELECT coalesce(i.sector, 'UNKNOWN') AS sector, coalesce(i.currency, 'USD') AS currency, trade_date,
+  COUNT(*) AS trades, SUM(quantity) AS total_volume, SUM(quantity * price) AS total_value,
+  COUNT(DISTINCT instrument) AS instruments
+FROM dated LEFT JOIN instruments i ON instrument = i.instrument_code
+WHERE trade_date IS NOT NULL GROUP BY ALL
+"""
+
+_LIMITS_SQL = _TRADE_DATES_SQL + """, checked AS (
+  SELECT d.*, t.max_trade_limit, quantity * price AS trade_value,
+    coalesce(quantity * price > CAST(t.max_trade_limit AS DOUBLE), false) AS over_limit
+  FROM dated d LEFT JOIN traders t ON d.trader_id = t.trader_id)
+"""
+
+TRADER_LIMIT_BREACHES_SQL = _LIMITS_SQL + """
+SELECT trader_id, trade_date, COUNT(*) AS trades, COUNT(*) FILTER (WHERE over_limit) AS breaches,
+  SUM(trade_value) FILTER (WHERE over_limit) AS breach_value,
+  MAX(trade_value - CAST(max_trade_limit AS DOUBLE)) FILTER (WHERE over_limit) AS max_excess,
+  MAX(max_trade_limit) AS max_trade_limit
+FROM checked GROUP BY trader_id, trade_date HAVING bool_or(over_limit)
+"""
+
+RISK_HEATMAP_SQL = _LIMITS_SQL + """
+SELECT instrument, CAST(date_part('hour', timezone('UTC', event_time)) AS INTEGER) AS hour, COUNT(*) AS flagged_trades,
+  COUNT(*) FILTER (WHERE price > 1000000) AS high_price_trades, COUNT(*) FILTER (WHERE over_limit) AS over_limit_trades
+FROM checked WHERE event_time IS NOT NULL AND (price > 1000000 OR over_limit) GROUP BY ALL
+"""
+
+LATE_TRADE_ARRIVALS_SQL = _TRADE_DATES_SQL + """
+SELECT trade_date, COUNT(*) AS trades, COUNT(*) FILTER (WHERE days > 0) AS late_trades,
+  MAX(ingested_at) AS last_arrival, CAST(greatest(coalesce(MAX(days), 0), 0) AS INTEGER) AS max_delay_days
+FROM (SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) - trade_date AS days FROM dated)
+WHERE trade_date IS NOT NULL GROUP BY trade_date
+"""
+
+CREDIT_DECISION_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS decision_date, risk_category, COUNT(*) AS decisions,
+  COUNT(*) FILTER (WHERE decision = 'APPROVED') AS approved,
+  SUM(credit_limit) FILTER (WHERE decision = 'APPROVED') AS approved_limit, AVG(credit_score) AS avg_score,
+  COUNT(*) FILTER (WHERE decision = 'APPROVED') / COUNT(*) AS approval_rate
+FROM credit_decisions GROUP BY 1, 2
+"""

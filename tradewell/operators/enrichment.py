@@ -117,3 +117,24 @@ SELECT t.source_file, t.line_no, t.trade_id, t.instrument, t.ingested_at
 FROM raw_trades t ANTI JOIN instruments i ON t.instrument = i.instrument_code
 WHERE t.instrument IS NOT NULL AND t.instrument <> ''
 """
+
+# Reference SQL (DuckDB) for the enriched trades.
+ENRICH_INSTRUMENTS_SQL = """
+SELECT t.source_file, t.line_no, t.trade_id, t.instrument, t.exchange, i.instrument_code IS NOT NULL AS matched,
+  [coalesce(i.sector, 'UNKNOWN'), coalesce(i.currency, 'USD'), coalesce(i.exchange, 'UNKNOWN'),
+   CAST(i.market_cap AS VARCHAR), i.industry] AS instrument_metadata
+FROM raw_trades t LEFT JOIN instruments i ON t.instrument = i.instrument_code
+"""
+
+ENRICH_TRADERS_SQL = """
+SELECT t.source_file, t.line_no, t.trade_id, t.trader_id, r.trader_id IS NOT NULL AS matched, r.team,
+  r.authorization_level, r.max_trade_limit, t.quantity * t.price AS trade_value,
+  t.quantity * t.price > CAST(r.max_trade_limit AS DOUBLE) AS over_limit
+FROM raw_trades t LEFT JOIN traders r ON t.trader_id = r.trader_id
+"""
+
+SPLIT_MISSING_INSTRUMENT_SQL = """
+SELECT source_file, line_no, trade_id, instrument,
+  CASE WHEN instrument IS NULL OR instrument = '' THEN 'missing' ELSE 'lookup' END AS branch
+FROM raw_trades
+"""

@@ -178,3 +178,11 @@ SELECT batch_id, chunk_start, COUNT(*) AS entries, COUNT(error_code) AS failed_c
   MIN(position) AS first_position, MAX(position) AS last_position
 FROM publish_entries GROUP BY batch_id, chunk_start
 """
+
+# Reference SQL (DuckDB) for the places of landed lines in their publish batches.
+BATCH_POSITIONS_SQL = """
+SELECT source_file, line_no, position, position // 10 * 10 AS chunk_start,
+  source_file || '-' || (position // 10 * 10) AS correlation_id
+FROM (SELECT source_file, line_no, CAST(row_number() OVER (PARTITION BY source_file ORDER BY line_no) - 1 AS INTEGER) AS position
+      FROM (SELECT DISTINCT source_file, line_no FROM raw_trades))
+"""

@@ -184,3 +184,35 @@ UNION ALL
 SELECT i.instrument_code, i.sector, i.currency, i.exchange, i.industry, i.market_cap, i.last_updated
 FROM instruments i ANTI JOIN latest l ON i.instrument_code = l.instrument_code
 """
+
+# Reference SQL (DuckDB) for the latest trades, retention and changed trades.
+LATEST_TRADES_BY_INSTRUMENT_SQL = f"""
+SELECT instrument, CAST(rn AS INTEGER) AS "rank", trade_epoch_ms, trade_id, quantity, price, trader_id, processing_status
+FROM (SELECT *, row_number() OVER (PARTITION BY instrument ORDER BY trade_epoch_ms DESC, trade_id DESC) AS rn
+      FROM ({PROCESSED_TRADES_STATE_SQL})) WHERE rn <= 5
+"""
+
+RECENT_TRADER_ACTIVITY_SQL = f"""
+SELECT trader_id, CAST(rn AS INTEGER) AS "rank", trade_epoch_ms, trade_id, instrument, quantity, price, processing_status
+FROM (SELECT *, row_number() OVER (PARTITION BY trader_id ORDER BY trade_epoch_ms DESC, trade_id DESC) AS rn
+      FROM ({PROCESSED_TRADES_STATE_SQL})) WHERE rn <= 10
+"""
+
+EXPIRE_BY_TTL_SQL = """
+SELECT * FROM trade_state_writes
+WHERE trade_epoch_ms > epoch_ms(TIMESTAMP '2026-03-15 00:00:00') - 30 * CAST(86400000 AS BIGINT)
+"""
+
+CLASSIFY_RETENTION_SQL = """
+SELECT source_file, line_no, ingested_at,
+  CASE WHEN age < INTERVAL 30 DAY THEN 'hot' WHEN age < INTERVAL 90 DAY THEN 'warm' ELSE 'cold' END AS tier
+FROM (SELECT *, TIMESTAMPTZ '2026-04-20 00:00:00+00' - ingested_at AS age FROM raw_trades)
+"""
+
+CONFLICTING_TRADE_VERSIONS_SQL = """
+SELECT trade_id, CAST(SUM(n) AS BIGINT) AS "rows", COUNT(*) AS versions, MIN(first) AS first_ingested_at, MAX(last) AS last_ingested_at
+FROM (SELECT trade_id, COUNT(*) AS n, MIN(ingested_at) AS first, MAX(ingested_at) AS last FROM raw_trades
+      WHERE trade_id IS NOT NULL
+      GROUP BY trade_id, instrument, quantity, price, trader_id, direction, exchange, "timestamp", correlation_id)
+GROUP BY trade_id HAVING COUNT(*) >= 2
+"""

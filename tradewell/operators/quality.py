@@ -255,3 +255,9 @@ SELECT message_id,
   MAX(total) AS attempts, CAST(COUNT(*) AS INTEGER) AS considered, arg_min(target, rn) AS target
 FROM ranked WHERE rn <= 3 GROUP BY message_id
 """
+
+LATENCY_PERCENTILES_SQL = """
+SELECT target, CAST(timezone('UTC', attempt_time) AS DATE) AS attempt_date, COUNT(*) AS attempts, COUNT(latency_ms) AS measured,
+  quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms, quantile_cont(latency_ms, 0.99) AS p99_ms
+FROM delivery_attempts GROUP BY 1, 2
+"""
