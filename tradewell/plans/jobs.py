@@ -144,7 +144,7 @@ def export_partner_reports(spark: SparkSession, root: str, recipient: str = "exc
     out = output or new_location(spark, "partner-reports")
     trades = T.with_trade_time(read_table(spark, root, "raw_trades")).withColumn("recipient", F.col(recipient))
     extract = trades.where(F.col("recipient").isNotNull() & F.col("trade_date").isNotNull())
-    extract.drop("event_time").repartitionByRange("recipient", "trade_date").write.mode("overwrite").partitionBy(
+    extract.drop("event_time").repartitionByRange("recipient", "trade_date", "source_file", "line_no").write.mode("overwrite").partitionBy(
         "recipient", "trade_date"
     ).parquet(f"{out}/extract")
     q = F.col("quantity").cast("double")
