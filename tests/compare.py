@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "raw_trades", "bus_events", "credit_decisions", "instruments", "traders", "instrument_updates",
-    "message_batches", "delivery_attempts", "publish_entries", "trade_state_writes",
+    "message_batches", "delivery_attempts", "publish_entries", "file_publishes", "trade_state_writes",
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (quality_jobs.classify_delivery_attempts, quality.CLASSIFY_DELIVERY_ATTEMPTS_SQL),
     (quality_jobs.health_alarms, quality.HEALTH_ALARMS_SQL),
     (publishing.publish_outcomes, events.PUBLISH_OUTCOMES_SQL),
+    (publishing.publish_reconciliation, events.PUBLISH_RECONCILIATION_SQL),
     (state.processed_trades_state, lifecycle.PROCESSED_TRADES_STATE_SQL),
     (state.upsert_reference_data, lifecycle.UPSERT_REFERENCE_DATA_SQL),
     (trades.find_unknown_instruments, enrichment.FIND_UNKNOWN_INSTRUMENTS_SQL),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradewell.functions import json as J
 from tradewell.functions.timestamps import iso_utc_text
 from tradewell.operators.ordering import number_within
+from tradewell.operators.validation import CHECK_TRADE_RULES_SQL
 from tradewell.schemas import (
     CREDIT_DECISION_MADE,
     CREDIT_SOURCE,
@@ -179,6 +180,42 @@ SELECT batch_id, chunk_start, COUNT(*) AS entries, COUNT(error_code) AS failed_c
 FROM publish_entries GROUP BY batch_id, chunk_start
 """
 
+
+def publish_reconciliation(checked: DataFrame, publishes: DataFrame) -> DataFrame:
+    """Per landed file: lines landed, expected, published, lost and published without need.
+
+    ``checked`` has ``source_file``, ``line_no`` and ``valid`` of every landed row; a valid
+    line is expected to be published once, and rows that repeat a line count once.
+    Attempts without an event ID failed and count nowhere.  Both tables are summed
+    per line together, so no join is needed and a line known to only one of them stays.
+    """
+    line = ["source_file", "line_no"]
+    landed = checked.select(*line, F.lit(1).alias("landed"), F.col("valid").cast("int").alias("expected"), F.lit(0).alias("published"))
+    sent = publishes.select(*line, F.lit(0).alias("landed"), F.lit(0).alias("expected"), F.col("event_id").isNotNull().cast("int").alias("published"))
+    lines = landed.unionByName(sent).groupBy(*line).agg(
+        F.max("landed").alias("landed"), F.max("expected").alias("expected"), F.sum("published").alias("published"))
+    beyond = F.col("published") - F.col("expected")
+    files = lines.groupBy("source_file").agg(
+        F.sum("landed").alias("landed"), F.sum("expected").alias("expected"), F.sum("published").alias("published"),
+        F.sum(F.greatest(-beyond, F.lit(0))).alias("lost"), F.sum(F.greatest(beyond, F.lit(0))).alias("extra"))
+    return files.withColumn("balanced", (F.col("lost") == 0) & (F.col("extra") == 0))
+
+
+# Reference SQL (DuckDB) for lost and needless publishes, given the checked lines.
+PUBLISH_RECONCILIATION_SQL = f"""
+WITH lines AS (SELECT DISTINCT source_file, line_no, valid FROM ({CHECK_TRADE_RULES_SQL})),
+sent AS (SELECT source_file, line_no, COUNT(event_id) AS n FROM file_publishes GROUP BY ALL),
+both_sides AS (
+  SELECT coalesce(l.source_file, s.source_file) AS source_file, l.line_no IS NOT NULL AS landed,
+    coalesce(l.valid, false) AS expected, coalesce(s.n, 0) AS n
+  FROM lines l FULL JOIN sent s ON l.source_file = s.source_file AND l.line_no = s.line_no)
+SELECT source_file, COUNT(*) FILTER (WHERE landed) AS landed, COUNT(*) FILTER (WHERE expected) AS expected,
+  CAST(SUM(n) AS BIGINT) AS published, COUNT(*) FILTER (WHERE expected AND n = 0) AS lost,
+  CAST(SUM(CASE WHEN NOT expected THEN n WHEN n > 1 THEN n - 1 ELSE 0 END) AS BIGINT) AS extra,
+  bool_and(CASE WHEN expected THEN n = 1 ELSE n = 0 END) AS balanced
+FROM both_sides GROUP BY source_file
+"""
+
 # Reference SQL (DuckDB) for the places of landed lines in their publish batches.
 BATCH_POSITIONS_SQL = """
 SELECT source_file, line_no, position, position // 10 * 10 AS chunk_start,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradewell.functions.timestamps import iso_utc_text
 from tradewell.operators import events as E
-from tradewell.operators.validation import credit_rule_checks, trade_rule_checks
+from tradewell.operators.validation import check_trade_rules, credit_rule_checks, trade_rule_checks
 from tradewell.sources import event_log
 from tradewell.sources.tables import read_table
 from tradewell.schemas import CREDIT_DECISION_MADE, CREDIT_SOURCE, TRADE_EXECUTED, TRADING_SOURCE
@@ -53,6 +53,12 @@ def publish_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return E.publish_outcomes(read_table(spark, root, "publish_entries"))
 
 
+def publish_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Lost and needless publishes of every landed file."""
+    checked = check_trade_rules(read_table(spark, root, "raw_trades"))
+    return E.publish_reconciliation(checked, read_table(spark, root, "file_publishes"))
+
+
 def append_event_log(spark: SparkSession, root: str, log_path: str | None = None, times: int = 2) -> DataFrame:
     """Append the archive's envelopes to an event log ``times`` times and return the log."""
     path = log_path or new_location(spark, "event-log")

@@ -137,6 +137,18 @@ TRADE_STATE_WRITES = T.StructType(
     ]
 )
 
+FILE_PUBLISHES = T.StructType(
+    [
+        T.StructField("publish_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("trade_id", T.StringType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("error_code", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "raw_trades": RAW_TRADES,
     "bus_events": BUS_EVENTS,
@@ -147,6 +159,7 @@ TABLES = {
     "message_batches": MESSAGE_BATCHES,
     "delivery_attempts": DELIVERY_ATTEMPTS,
     "publish_entries": PUBLISH_ENTRIES,
+    "file_publishes": FILE_PUBLISHES,
     "trade_state_writes": TRADE_STATE_WRITES,
 }
 
