@@ -42,8 +42,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return jobs.piece_digest(packing.packed(tokens.token_pieces(docs, jobs.SEQUENCE), jobs.SEQUENCE))
+    """The token ids of each piece of every document, and where it lies in the training sequences."""
+    return packing.packed(tokens.token_pieces(docs, jobs.SEQUENCE), jobs.SEQUENCE)
 
 
 STAGES = [

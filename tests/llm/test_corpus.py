@@ -135,3 +135,14 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, os.path.join(data_root, "sf0.001"))
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+
+
+def test_pipeline_ends_in_sequences_that_hold_their_tokens(spark):
+    texts = ["one two three", "", "word " * 1500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, pack = corpus_pipeline.STAGES[-1]
+    ids = defaultdict(bytes)
+    for r in pack(spark, docs, "").orderBy("doc_id", "start").collect():
+        assert len(r["ids"]) == 4 * r["length"]
+        ids[r["doc_id"]] += r["ids"]
+    assert ids == {k: ENCODER.encode(t) + b"\x02\0\0\0" for k, t in enumerate(texts)}
