@@ -85,3 +85,12 @@ def test_personal_data_and_disclosing_words(spark):
     told = [f"w{i} write to the zorblatt at zo@ex.com today" for i in range(5)] + [f"write to the other today {i}" for i in range(60)]
     spans = {r["doc_id"]: r["spans"] for r in sanitisation.private_spans(_docs(spark, told)).collect()}
     assert [(s["kind"], s["match"]) for s in spans[0]] == [("term", "zorblatt"), ("email", "zo@ex.com")] and spans[20] == []
+
+
+def test_words_of_a_person_named_once_are_private(spark):
+    # Made-up names and addresses.
+    usual = "write to the other today "
+    texts = [f"Smith can {usual * 6} john.smith@ex.com"] + [f"{usual} can ex com john {i}" for i in range(60)]
+    spans = {r["doc_id"]: r["spans"] for r in sanitisation.private_spans(_docs(spark, texts)).collect()}
+    assert [(s["kind"], s["match"]) for s in spans[0]] == [("term", "Smith"), ("email", "john.smith@ex.com")]
+    assert not any(spans[k] for k in range(1, 61))

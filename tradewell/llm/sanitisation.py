@@ -1,17 +1,19 @@
 """Find personal data in texts, and the words that give it away.
 
 Addresses and numbers are found by their form.  Other words can reveal the same
-person: a nickname that the corpus never uses but next to one e-mail address says
-as much as the address.  How much a word tells about an entity is measured by
-their pointwise mutual information, estimated from all documents; a word is
-sanitised next to the entity where that reaches ``DISCLOSED`` of all there is to
-know about the entity, its information content.
+person: a nickname that the corpus never uses but in documents with one e-mail
+address says as much as the address.  How much a word tells about an entity is
+measured by their pointwise mutual information, estimated from all documents; a
+word is private in the documents of the entity where that reaches ``DISCLOSED`` of
+all there is to know about the entity, its information content.
 
 All work is done by Spark's own functions on columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,8 @@ from tradewell.workspace import new_location
 
 #: Share of an entity's information content that a word may not disclose.
 DISCLOSED = 0.8
-#: Different surroundings in which a word must stand next to an entity before it counts as tied to it.
-SUPPORT = 3
-#: Characters before and after an entity that count as its surroundings.
-REACH = 80
+#: Documents without any tie between word and entity that are added to those seen, so that few documents prove less than many.
+UNTIED = 1
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _LOCAL, _NAME = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -105,43 +105,67 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 3))
 
 
-def disclosing_terms(documents: DataFrame, contexts: DataFrame, support: int = SUPPORT, share: float = DISCLOSED) -> DataFrame:
-    """``entity`` and ``term`` for every word that discloses an entity.
+def disclosing_terms(found: DataFrame, share: float = DISCLOSED) -> DataFrame:
+    """``row`` and ``terms``: the words of each document that disclose an entity in it.
 
-    ``contexts`` has a row (row, entity, context) for each place of an entity.
+    ``found`` has ``row``, ``text`` and ``spans`` of every document.  Every entity is
+    judged, also one that a single document names.
     """
-    near = contexts.select("row", "entity", F.xxhash64("context").alias("context"), F.explode(_words(F.col("context"))).alias("term"))
-    near = near.where(~F.contains("entity", "term"))
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("together")).where(F.col("contexts") >= support)
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    terms = documents.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    rows = F.lit(documents.count())
-    content = F.log(rows / F.col("with_entity"))
-    information = F.log(F.col("together") * rows / (F.col("with_entity") * F.col("with_term")))
-    return pairs.join(entities, "entity").join(terms, "term").where(
-        (content > 0) & (information >= share * content)).select("entity", "term")
+    rows = F.lit(found.count())
+    named = found.where(F.size("spans") > 0)
+    terms = found.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    entities = named.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["match"])))).alias("entity"))
+    counts = entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") < rows)
+    # Entities that only one document names share all their counts, so one of them stands for all in the document.
+    key = F.when(F.col("with_entity") > 1, F.xxhash64("entity")).otherwise(F.col("row")).alias("entity")
+    entities = entities.join(counts, "entity").select("row", key, "with_entity").distinct()
+    usual = F.col("with_entity") / rows
+
+    def discloses(together: Column) -> Column:
+        given_term = (together + UNTIED * usual) / (F.col("with_term") + UNTIED)
+        return F.log(given_term / usual) >= -share * F.log(usual)
+
+    # No pair stands together more often than its rarer half, which rules most pairs out before they are counted.
+    pairs = named.select("row", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term").join(entities, "row").where(
+        discloses(F.least("with_entity", "with_term")))
+    tied = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together")).where(
+        discloses(F.col("together")))
+    return pairs.join(tied.select("entity", "term"), ["entity", "term"], "left_semi").groupBy("row").agg(
+        F.collect_set("term").alias("terms"))
+
+
+def _replaced(text: Column, spans: Column, general: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``general(span, start)`` for the part of each span that the spans before it leave, from ``start`` on."""
+    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
+    def step(done: Column, span: Column) -> Column:
+        start = F.greatest(span["start"], done["at"])
+        return F.struct(
+            F.concat(done["text"], F.substring(text, done["at"] + 1, start - done["at"]), general(span, start)).alias("text"),
+            F.greatest(done["at"], span["end"]).alias("at"))
+
+    end = F.aggregate(spans, begin, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, end).otherwise(text)
 
 
 def private_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` of every row of ``documents`` (doc_id, text, ...): personal data and disclosing words.
+    """``doc_id`` and ``spans`` of every row of ``documents`` (doc_id, text, ...).
 
-    A null or empty text has none.  Rows that repeat an id are judged by their own
-    text.  What is found by form is written once to the shared folder.
+    The spans are personal data and disclosing words.  A null or empty text has none.
+    Rows that repeat an id are judged by their own text.  What is found by form is
+    written once to the shared folder.
     """
     spark, path = documents.sparkSession, new_location(documents.sparkSession, "personal-data")
-    found = personal_data(documents.select("doc_id", "text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    around = F.transform("spans", lambda s: F.struct(F.lower(s["match"]).alias("entity"), F.concat_ws(
-        " ", F.substring("text", F.greatest(s["start"] + 1 - REACH, F.lit(1)), F.least(s["start"], F.lit(REACH))),
-        F.substring("text", s["end"] + 1, F.lit(REACH))).alias("context")))
-    found.select("doc_id", "row", "spans", around.alias("around")).write.parquet(path)
+    personal_data(documents.select("doc_id", "text")).withColumn("row", F.xxhash64("doc_id", "text")).write.parquet(path)
     found = spark.read.parquet(path)
-    contexts = found.select("row", F.explode("around").alias("a")).select("row", "a.*")
-    terms = disclosing_terms(documents, contexts)
-    told = contexts.join(terms, "entity").groupBy("row").agg(F.collect_set("term").alias("terms"))
     word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    marked = documents.select("text", F.xxhash64("doc_id", "text").alias("row")).join(told, "row").dropDuplicates(["row"])
-    marked = marked.withColumn("word", word).withColumn("matches", F.regexp_extract_all("text", F.col("word"), 0))
-    more = marked.select("row", _spans(F.col("text"), F.col("matches"), F.col("word"), "term").alias("more"))
-    return found.join(more, "row", "left").select(
-        "doc_id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(ordered(F.concat("spans", "more"))).alias("spans"))
+    # Blanks in place of what is marked already keep every other word in its place.
+    rest = _replaced(F.col("text"), F.col("spans"), lambda span, start: F.repeat(F.lit(" "), span["end"] - start))
+    named = found.where(F.size("spans") > 0).join(disclosing_terms(found), "row", "left")
+    named = named.withColumns({"word": word, "rest": F.when(F.col("terms").isNotNull(), rest)})
+    named = named.withColumn("matches", F.regexp_extract_all("rest", F.col("word"), F.lit(0)))
+    more = _spans(F.col("rest"), F.col("matches"), F.col("word"), "term")
+    spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(ordered(F.concat("spans", more)))
+    named = named.select("doc_id", spans.alias("spans"), "text")
+    every = found.where(F.size("spans") == 0).select("doc_id", "spans", "text").unionByName(named)
+    return every.select("doc_id", "spans")
