@@ -94,3 +94,11 @@ def test_words_of_a_person_named_once_are_private(spark):
     spans = {r["doc_id"]: r["spans"] for r in sanitisation.private_spans(_docs(spark, texts)).collect()}
     assert [(s["kind"], s["match"]) for s in spans[0]] == [("term", "Smith"), ("email", "john.smith@ex.com")]
     assert not any(spans[k] for k in range(1, 61))
+
+
+def test_sanitised_texts_hold_general_terms(spark):
+    # Made-up names, addresses and numbers.
+    texts = ["é😀 Zorblatt, a@1.2.3.4 or +1 (243) 555-7962!"] + ["or nothing"] * 60 + [None, ""]
+    rows = {r["doc_id"]: r for r in sanitisation.sanitised(_docs(spark, texts)).collect()}
+    assert rows[0]["text"] == "é😀 [private], [e-mail address] or [phone number]!"
+    assert [rows[k]["text"] for k in range(1, 63)] == texts[1:]

@@ -84,9 +84,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document, and words that disclose it."""
-    found = sanitisation.private_spans(read(spark, folder, "documents"))
-    return found.select("doc_id", *counts_and_digest(F.col("spans"), sanitisation.KINDS[:4]))
+    """Personal data in every document, words that disclose it, and the digest of the text without both."""
+    found = sanitisation.sanitised(read(spark, folder, "documents"))
+    return found.select("doc_id", *counts_and_digest(F.col("spans"), sanitisation.KINDS[:4]), F.sha2("text", 256).alias("text_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

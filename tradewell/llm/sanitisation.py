@@ -25,6 +25,8 @@ DISCLOSED = 0.8
 UNTIED = 1
 
 KINDS = ("email", "ip", "card", "phone", "term")
+#: What stands in a sanitised text for each kind.
+GENERAL = {"email": "[e-mail address]", "ip": "[IP address]", "card": "[card number]", "phone": "[phone number]", "term": "[private]"}
 _LOCAL, _NAME = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 # A match begins where a run of its characters begins or where the match before it ended, so no run is tried twice.
 PATTERNS = {
@@ -148,8 +150,17 @@ def _replaced(text: Column, spans: Column, general: Callable[[Column, Column], C
     return F.when(F.size(spans) > 0, end).otherwise(text)
 
 
-def private_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` of every row of ``documents`` (doc_id, text, ...).
+def generalised(text: Column, spans: Column) -> Column:
+    """The text with each of its ``spans``, sorted by start, replaced by a general term for its kind.
+
+    Of spans that overlap, the first one names the kind.
+    """
+    names = F.create_map(*(F.lit(x) for pair in GENERAL.items() for x in pair))
+    return _replaced(text, spans, lambda span, start: F.when(start == span["start"], names[span["kind"]]).otherwise(""))
+
+
+def sanitised(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``spans`` and the sanitised ``text`` of every row of ``documents`` (doc_id, text, ...).
 
     The spans are personal data and disclosing words.  A null or empty text has none.
     Rows that repeat an id are judged by their own text.  What is found by form is
@@ -168,4 +179,9 @@ def private_spans(documents: DataFrame) -> DataFrame:
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(ordered(F.concat("spans", more)))
     named = named.select("doc_id", spans.alias("spans"), "text")
     every = found.where(F.size("spans") == 0).select("doc_id", "spans", "text").unionByName(named)
-    return every.select("doc_id", "spans")
+    return every.withColumn("text", generalised(F.col("text"), F.col("spans")))
+
+
+def private_spans(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans`` of every row of ``documents``: personal data and disclosing words."""
+    return sanitised(documents).select("doc_id", "spans")
