@@ -50,6 +50,20 @@ def test_credentials_alone_and_linked(spark):
     assert rows[3]["clean"] == "#\nsee # at #" and rows[11]["clean"] == "é #" and rows[9]["clean"] is None
 
 
+def test_credentials_in_settings_and_urls(spark):
+    # Made-up credentials.
+    key, secret = "AKIA" + "Q7" * 8, "wJq7" + "rXtU/nF3" * 4 + "MkEy"
+    texts = [f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={secret}\n", f"NAME={secret}", "use postgres://anna:p@ss@db.example:5432/x now",
+             "redis://:hush@cache.example", "see https://example.org:80/a@b"]
+    spans = credentials.credential_spans(F.col("text"))
+    rows = _docs(spark, texts).select("doc_id", "text", spans.alias("s")).select(
+        "*", credentials.redacted(F.col("text"), F.col("s"), "#").alias("clean")).orderBy("doc_id").collect()
+    assert [[s["kind"] for s in r["s"]] for r in rows] == [
+        ["access", "secret"], [], ["identifier", "secret", "endpoint"], ["secret", "endpoint"], []]
+    assert [r["clean"] for r in rows] == [
+        "AWS_ACCESS_KEY_ID=#\nAWS_SECRET_ACCESS_KEY=#\n", texts[1], "use postgres://#:#@# now", "redis://:#@#", texts[4]]
+
+
 def test_toxicity_learns_insults_and_bends(spark):
     rng = random.Random(3)
     syllables = ["ba", "ko", "li", "mu", "re", "sa", "to", "ne"]

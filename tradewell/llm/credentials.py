@@ -5,7 +5,8 @@ Some strings are credentials by their form: values assigned to a name like
 to report alone: a user name, a host address, a mixed string of letters and
 digits.  A credential that works has several parts, so weak parts are reported
 only where complementary ones stand close together in the same paragraph: an
-identifier with a secret, and an endpoint with both.
+identifier with a secret, and an endpoint with both.  A URL with a password holds
+all of its parts itself.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ _WEAK_ENDPOINT = re.compile(
     r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]{4,})""",
     re.I | re.A)
 _WEAK_SECRET = re.compile(
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{16,}={0,2}")
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{16,}={0,2}")
+# The last @ before the path ends the password, which may hold others.
+_URL_LOGIN = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://([^\s"'<>/?#:@]*):([^\s"'<>/?#]+)@([^\s"'<>]+)""", re.I | re.A)
 _PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
 
 Span = tuple[str, int, int]
@@ -72,10 +75,18 @@ class _Near:
         return False
 
 
+def url_spans(text: str) -> list[Span]:
+    """The parts of URLs that hold a password: user name if there is one, password, and what follows them."""
+    if "://" not in text:
+        return []
+    return [(kind, *m.span(k)) for m in _URL_LOGIN.finditer(text)
+            for k, kind in enumerate(("identifier", "secret", "endpoint"), 1) if m[k]]
+
+
 def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span]:
-    """Weak parts that complementary parts within reach confirm."""
+    """Weak parts that complementary parts within reach confirm; ``strong`` ones are certain already."""
     weak = [("identifier", *m.span()) for m in _WEAK_IDENTIFIER.finditer(text)]
-    if not weak and not any(kind == "access" for kind, _, _ in strong):
+    if not weak and not any(kind in ("access", "identifier") for kind, _, _ in strong):
         return []  # every link has an identifier
     weak += [("endpoint", *m.span()) for m in _WEAK_ENDPOINT.finditer(text)]
     weak += [("secret", *m.span()) for m in _WEAK_SECRET.finditer(text)]
@@ -100,6 +111,7 @@ def _spans(text: pa.Array) -> pa.Array:
     for value in text:
         doc = value.as_py() or ""
         strong = strong_spans(doc)
+        strong += url_spans(doc)
         found = strong + linked_spans(doc, strong)
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
         out.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
