@@ -80,6 +80,16 @@ def test_toxicity_learns_insults_and_bends(spark):
     assert got[100] == got[101] == min(got) and got[102] > got[100]
 
 
+def test_toxicity_learns_insults_that_clean_texts_quote():
+    rng = random.Random(4)
+    plain = lambda: " ".join("".join(rng.choices(["ba", "ko", "li", "mu", "re", "sa", "to", "ne"], k=4)) for _ in range(20))
+    # A made-up insult; a few documents that hold it are labelled clean.
+    texts = [plain() + " zwonk" * (k % 2 or k % 40 == 0) for k in range(200)]
+    model = toxicity.fit(texts, [k % 2 for k in range(200)])
+    insult, other = model.probability(model.word_scores(toxicity.pieces("zwonk") + toxicity.pieces("bakolimu")))
+    assert insult >= toxicity.THRESHOLD > other
+
+
 def test_toxicity_without_labels_gives_one_score(spark):
     got = _docs(spark, ["a", None]).select(toxicity.toxicity(F.col("text"), toxicity.fit([], [])).alias("s")).collect()
     assert got[0] == got[1]

@@ -37,6 +37,8 @@ ALTERED = 500
 PAIRS = 3
 #: Longer words are cut into pieces of this many characters that overlap by half.
 PIECE = 12
+#: How many times more often toxic documents must hold an insult than clean ones, which may quote it or be mislabelled.
+RATIO = 4
 THRESHOLD = 0.3
 
 START, END = "\x02", "\x03"
@@ -149,6 +151,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
+def _insults(toxic: Counter, clean: Counter, share: float) -> set[str]:
+    """The words of ``toxic`` documents that are much rarer in ``clean`` ones, of which there are 1 / ``share`` as many."""
+    return {w for w, n in toxic.items() if n > RATIO * clean[w] * share}
+
+
 def _cover(toxic: list[set[str]], clean: list[set[str]], count: int) -> list[str]:
     """Starts of words that cover the most toxic documents, hardly found in clean ones.
 
@@ -162,8 +169,9 @@ def _cover(toxic: list[set[str]], clean: list[set[str]], count: int) -> list[str
     known = Counter(w for words in clean for w in words)
     holders: dict[str, dict[str, None]] = defaultdict(dict)
     owners: dict[str, list[int]] = defaultdict(list)
+    insults = _insults(Counter(w for words in toxic for w in words), known, len(toxic) / len(clean))
     for k, words in enumerate(toxic):
-        for w in sorted(words - known.keys()):
+        for w in sorted(words & insults):
             owners[w].append(k)
     for w in owners:
         for g in grams(w):
@@ -173,13 +181,12 @@ def _cover(toxic: list[set[str]], clean: list[set[str]], count: int) -> list[str
     in_clean: Counter = Counter()
     for w, n in known.items():
         in_clean.update({g: n for g in grams(w) if g in support})
-    limit = 0.05 * len(clean) / len(toxic)
-    left = {g for g, n in support.items() if in_clean[g] <= limit * n}
+    left = {g for g, n in support.items() if RATIO * in_clean[g] * len(toxic) / len(clean) < n}
     chosen: list[str] = []
     covered: Counter = Counter()
     explained: set[str] = set()
     # Gains only shrink, so an old one is a bound: the best of the heap is taken once its gain is up to date.
-    against = {g: 4 * in_clean[g] * len(toxic) / len(clean) for g in left}
+    against = {g: RATIO * in_clean[g] * len(toxic) / len(clean) for g in left}
     least = max(2, len(toxic) / 100)
     heap = [(against[g] - support[g], -len(g), g) for g in left]
     heapify(heap)
@@ -242,8 +249,9 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS) -> Toxic
     place = {w: k for k, w in enumerate(every)}
     near = kernel(every, chosen)
     known = Counter(w for doc in good for w in doc)
-    insults = Counter(w for doc in bad for w in doc if w not in known and w.startswith(tuple(chosen)))
-    clean = sorted(known)
+    insults = Counter(w for doc in bad for w in doc if w.startswith(tuple(chosen)))
+    insults = Counter({w: insults[w] for w in _insults(insults, known, len(bad) / len(good))})
+    clean = sorted(known.keys() - insults.keys())
     hardest = np.argsort(-near[[place[w] for w in clean]].max(axis=1), kind="stable")[:NEGATIVES]
     clean = [clean[k] for k in hardest]
     altered = [(w[:k] + mark + w[k:], n) for w, n in sorted(insults.items())[:ALTERED]
