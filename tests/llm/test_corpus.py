@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradewell.llm import chat_tree, ngram_join, packing, token_rollup, tokens, vector_search
+from tradewell.llm import chat_tree, jobs, ngram_join, packing, token_rollup, tokens, vector_search
 
 
 def test_similar_documents_match_brute_force(spark):
@@ -146,3 +146,10 @@ def test_pipeline_ends_in_sequences_that_hold_their_tokens(spark):
         assert len(r["ids"]) == 4 * r["length"]
         ids[r["doc_id"]] += r["ids"]
     assert ids == {k: ENCODER.encode(t) + b"\x02\0\0\0" for k, t in enumerate(texts)}
+
+
+def test_id_matrix_is_written_to_the_shared_folder(spark, scratch):
+    spark.createDataFrame([(1, "one two"), (2, "word " * 1500)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    matrix = jobs.id_matrices(spark, scratch)
+    assert matrix.inputFiles() and all("/id-matrix/" in f for f in matrix.inputFiles())
+    assert [len(r["input_ids"]) for r in matrix.collect()] == [4 * jobs.SEQUENCE] * 2

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewell.llm import credentials, decontamination, ngram_join, packing, sanitisation, tokens, toxicity, vector_search
+from tradewell.workspace import new_location
 
 SEQUENCE = 1024
 
@@ -75,7 +76,9 @@ def id_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """The id matrix of all documents in sequences of 1024 tokens, written to the shared folder and read back."""
     pieces = tokens.token_pieces(read(spark, folder, "documents"), SEQUENCE)
     placed = packing.packed(pieces, SEQUENCE, packing.best_fit_decreasing)
-    return packing.id_matrix(placed, SEQUENCE)
+    path = new_location(spark, "id-matrix")
+    packing.id_matrix(placed, SEQUENCE).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
