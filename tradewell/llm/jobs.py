@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.llm import credentials, decontamination, ngram_join, packing, sanitisation, tokens, toxicity, vector_search
+from tradewell.llm import credentials, decontamination, ngram_join, packing, sanitisation, simhash, tokens, toxicity, vector_search
 from tradewell.workspace import new_location
 
 SEQUENCE = 1024
@@ -86,6 +86,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_documents(read(spark, folder, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents, and the groups of those that differ in at most two bits."""
+    return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, words that disclose it, and the digest of the text without both."""
     found = sanitisation.sanitised(read(spark, folder, "documents"))
