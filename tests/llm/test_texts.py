@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,14 @@ def test_credentials_in_settings_and_urls(spark):
         "AWS_ACCESS_KEY_ID=#\nAWS_SECRET_ACCESS_KEY=#\n", texts[1], "use postgres://#:#@# now", "redis://:#@#", texts[4]]
 
 
+def test_credentials_in_a_long_text_without_spaces():
+    # Made-up minified text with a login name, which makes every word a candidate.
+    text = "username=anna;" + "abcdefgh1" * 120_000 + ";" + "a1/" * 100_000
+    start = time.perf_counter()
+    assert credentials.linked_spans(text, []) == []
+    assert time.perf_counter() - start < 2
+
+
 def test_toxicity_learns_insults_and_bends(spark):
     rng = random.Random(3)
     syllables = ["ba", "ko", "li", "mu", "re", "sa", "to", "ne"]

@@ -38,8 +38,8 @@ _WEAK_IDENTIFIER = re.compile(
 _WEAK_ENDPOINT = re.compile(
     r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:-]{4,})""",
     re.I | re.A)
-_WEAK_SECRET = re.compile(
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{16,}={0,2}")
+_WORD = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_MIXED = [re.compile(c) for c in ("[0-9]", "[A-Z]", "[a-z]")]
 # The last @ before the path ends the password, which may hold others.
 _URL_LOGIN = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://([^\s"'<>/?#:@]*):([^\s"'<>/?#]+)@([^\s"'<>]+)""", re.I | re.A)
 _PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
@@ -89,7 +89,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
     if not weak and not any(kind in ("access", "identifier") for kind, _, _ in strong):
         return []  # every link has an identifier
     weak += [("endpoint", *m.span()) for m in _WEAK_ENDPOINT.finditer(text)]
-    weak += [("secret", *m.span()) for m in _WEAK_SECRET.finditer(text)]
+    weak += [("secret", *m.span()) for m in _WORD.finditer(text) if all(c.search(m[0]) for c in _MIXED)]
     taken = sorted((s, e) for _, s, e in strong)
     starts = [s for s, _ in taken]
 
