@@ -179,11 +179,13 @@ def without_copies(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     first = linked.groupBy("component").agg(F.min(row).alias("first"))
     rows = linked.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n")).join(first, "component")
     stays = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
-    rows = rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n", stays.alias("stays"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    kept = documents.join(rows.where("not stays"), same, "left_anti")
+    rows = rows.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "n", stays.alias("stays"))
+    # The whole row is one column here, so no name of the input can clash.
+    docs = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    kept = docs.join(rows.where("not stays"), same, "left_anti")
     repeated = rows.where("stays and n > 1")
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, same, "left_anti").unionByName(again)
+    if not repeated.isEmpty():
+        again = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+        kept = kept.join(repeated, same, "left_anti").unionByName(again)
+    return kept.select("row.*")
