@@ -76,12 +76,15 @@ def _built(leaves: DataFrame) -> tuple[DataFrame, int]:
     spark, path = leaves.sparkSession, new_location(leaves.sparkSession, "merkle-nodes")
     size = leaves.groupBy("tree").agg(F.count("*").alias("n"))
     height = F.when(F.col("n") == 1, 0).otherwise(F.length(F.bin(F.col("n") - 1)))
-    size = size.select("tree", height.cast("int").alias("height"))
+    # Written, so that Spark knows how small the table is and leaves the leaves where they are.
+    size.select("tree", height.cast("int").alias("height")).write.parquet(sizes := new_location(spark, "merkle-heights"))
+    size = spark.read.parquet(sizes)
     tallest = size.agg(F.max("height")).first()[0] or 0
     levels = LEVELS  # a value of this process, which the tasks get
     open_, level = leaves.join(size, "tree").select("tree", "height", F.lit(0).alias("level"), "nth", "digest"), 0
     while True:
-        runs = open_.groupBy("tree", F.shiftright("nth", levels))
+        # Dealt out by run: a tree that holds most rows is built by many tasks.
+        runs = open_.withColumn("run", F.shiftright("nth", levels)).repartition("tree", "run").groupBy("tree", "run")
         runs.applyInArrow(lambda nodes: _upwards(nodes, levels), _NODES).write.parquet(f"{path}/from={level}")
         level += levels
         if level >= tallest:
