@@ -63,6 +63,12 @@ def test_pieces_fill_sequences_and_keep_every_id(spark):
         assert sum(n for ps in filled.values() for _, n in ps) == sum(map(len, expected)) // 4
         assert len(filled) <= sum(map(len, expected)) / 4 / 64 + 2
     rows = packing.id_matrix(placed, 64).collect()
+    held = []
+    for r in rows:
+        ends = r["cumulative_lengths"]
+        held += [bytes(r["input_ids"][4 * a:4 * b]) for a, b in zip(ends, ends[1:])]
+        assert not any(r["input_ids"][4 * ends[-1]:]) and r["position_ids"] == [k for a, b in zip(ends, ends[1:]) for k in range(b - a)]
+    assert sorted(held) == sorted(bytes(r["ids"]) for r in pieces.collect())
     assert all(len(r["input_ids"]) == 256 and r["cumulative_lengths"][0] == 0 and len(r["doc_ids"]) == r["position_ids"].count(0) for r in rows)
     assert packing.packed(pieces.limit(0), 64).count() == 0
 
@@ -137,6 +143,24 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
 
 
+def test_pipeline_stages_with_odd_rows_and_names(spark, data_root):
+    # Made-up rows: nulls, empty texts, repeated rows, and columns named like those that a stage might add.
+    clash = ["_id", "_key", "_found", "_spans", "row", "found", "spans", "text_key", "component", "id", "key"]
+    texts = [None, "", " ", "one two three four five six", "one two three four five six", "key: password=hunter2x"]
+    rows = [(k if k != 2 else None, t, "en", None, len(t or ""), *clash) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[3:4], "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"`{c}` string" for c in clash))
+    want = {"toxicity": 7, "near copies": 5, "benchmark decontamination": 7, "credentials": 7}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, os.path.join(data_root, "sf0.001"))
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert len(found) == want[name] and all(r[5:] == tuple(clash) for r in found), name
+        assert stage(spark, docs.limit(0), os.path.join(data_root, "sf0.001")).count() == 0
+        if name == "credentials":
+            assert {r["text"] for r in found} == {*texts[:5], "key: [credential]"}
+
+
 def test_pipeline_ends_in_sequences_that_hold_their_tokens(spark):
     texts = ["one two three", "", "word " * 1500]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

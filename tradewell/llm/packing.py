@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradewell.workspace import new_location
+
 #: Sizes that large lengths are rounded up to, and the share of a sequence from which a length is large.
 SIZES, LARGE = 24, 0.2
 
@@ -220,14 +222,27 @@ def places(bins: list[Bins]) -> np.ndarray:
 PLACE = StructType().add("sequence_id", "long").add("offset", "long")
 
 
+#: Full pieces have sequences of their own, numbered by task and place in it from here on.
+FULL = 40
+
+
 def packed(pieces: DataFrame, size: int, pack=linear_grouping) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which have ``length``, ``task`` and ``nth``.
 
-    Sequences are filled from 0 without gaps.  ``nth`` numbers a task's pieces of
-    one length.  Without pieces the result is empty.
+    Sequences are filled from offset 0 without gaps.  ``nth`` numbers a task's pieces of
+    one length.  Without pieces the result is empty.  A piece that fills a sequence stays
+    where it is; shorter ones learn from a table of counts which number they have.
     """
-    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    spark = pieces.sparkSession
+    short = pieces.where(F.col("length") < size)
+    counts = short.groupBy("length", "task").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("length", "task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # Written, so that Spark knows how small it is and moves no piece for it.
+    path = new_location(spark, "piece-counts")
+    starts.write.parquet(path)
+    starts = spark.read.parquet(path)
+    histogram = {r["length"]: r["n"] for r in starts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = places(pack(histogram, size))
     keys = (runs[:, 0] << 44) + runs[:, 1]
 
@@ -238,12 +253,12 @@ def packed(pieces: DataFrame, size: int, pack=linear_grouping) -> DataFrame:
         row, again = np.divmod(number - first, repeats)
         return pa.StructArray.from_arrays([pa.array(sequence + row), pa.array(offset + again * length)], ["sequence_id", "offset"])
 
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    numbered = pieces.join(starts, ["length", "task"])
     at = place(F.col("length"), F.col("before") + F.col("nth"))
-    return numbered.withColumn("place", at).select(
-        "doc_id", "piece", "start", F.col("length").cast("long"), "ids", "place.sequence_id", "place.offset")
+    columns = ["doc_id", "piece", "start", F.col("length").cast("long"), "ids"]
+    placed = short.join(starts.drop("n"), ["length", "task"]).withColumn("place", at).select(*columns, "place.sequence_id", "place.offset")
+    own = F.shiftleft(F.col("task").cast("long") + 1, FULL) + F.col("nth")
+    full = pieces.where(F.col("length") == size).select(*columns, own.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(full)
 
 
 def id_matrix(pieces: DataFrame, size: int, pad: int = 0) -> DataFrame:
