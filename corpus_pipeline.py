@@ -17,28 +17,37 @@ from tradewell.workspace import new_location
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity score doesn't reject."""
+    """Documents that the toxicity score doesn't reject; null and empty texts are scored like others."""
     model = toxicity.train(docs, jobs.read(spark, folder, "labels"))
     return docs.where(toxicity.toxicity(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles."""
+    """One document of each group that shares at least 80 % of its five-word shingles.
+
+    Repeated rows are copies; texts without words all stay.
+    """
     return ngram_join.without_copies(docs, width=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't consist of benchmark passages to a twentieth or more."""
+    """Documents that don't consist of benchmark passages to a twentieth or more.
+
+    Null and empty texts stay.
+    """
     found = decontamination.benchmark_passages(F.col("text"), jobs.read(spark, folder, "benchmark"))
-    return docs.withColumn("_found", found).where(~decontamination.contaminated(F.col("_found"))).drop("_found")
+    searched = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    return searched.where(~decontamination.contaminated(F.col("found"))).select("row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials masked in the text and ``n_chars`` counted anew where there were any."""
-    marked = docs.withColumn("_spans", credentials.credential_spans(F.col("text")))
-    clean = marked.withColumn("text", credentials.redacted(F.col("text"), F.col("_spans")))
-    n_chars = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", n_chars).drop("_spans")
+    row, spans = F.col("row"), F.col("spans")
+    marked = docs.select(F.struct("*").alias("row"), credentials.credential_spans(F.col("text")).alias("spans"))
+    text = credentials.redacted(row["text"], spans)
+    n_chars = F.when(F.size(spans) > 0, F.length(text).cast("long")).otherwise(row["n_chars"])
+    clean = {"text": text, "n_chars": n_chars}
+    return marked.select(*(clean.get(c, row[c]).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
