@@ -7,14 +7,14 @@ partial row per task rather than one task holding all of its trades.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewell.functions.timestamps import utc_date, utc_hour
 
 
-def daily_instrument_summary(trades: DataFrame) -> DataFrame:
-    """Per instrument and trade date: volumes, unweighted mean, high, low and count.
+def daily_instrument_summary(trades: DataFrame, *more: Column) -> DataFrame:
+    """Per instrument and trade date: volumes, unweighted mean, high, low and count, and the aggregates ``more``.
 
     ``trades`` needs ``instrument``, ``trade_date``, ``quantity``, ``price`` and
     ``direction``.  Buy and sell volume take the quantity of rows whose direction
@@ -30,6 +30,7 @@ def daily_instrument_summary(trades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trade_count"),
         F.sum(F.when(F.col("direction") == "BUY", q).otherwise(F.lit(0.0))).alias("buy_volume"),
         F.sum(F.when(F.col("direction") == "SELL", q).otherwise(F.lit(0.0))).alias("sell_volume"),
+        *more,
     )
 
 

@@ -7,13 +7,13 @@ per-message work keeps at most three attempts per message and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewell.functions import json as J
 from tradewell.functions.timestamps import utc_date, utc_hour_start
-from tradewell.operators.analytics import rank_within
+from tradewell.operators.analytics import _TRADE_DATES_SQL, rank_within
 from tradewell.operators.percentiles import percentiles
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -101,6 +101,26 @@ def data_quality_report(trades: DataFrame, low: float = 0.0, high: float = 1_000
     return totals.select(F.inline(F.array(*rows))).withColumn("passed", F.col("failed_rows") == 0)
 
 
+MAX_FAILED_SHARE = 0.01
+
+
+def failed_trade(low: float = 0.0, high: float = 1_000_000.0) -> Column:
+    """Whether a landed trade lacks a required field or has a price outside ``low`` to ``high``, bounds excluded."""
+    missing = F.lit(False)
+    for name in NOT_NULL_RULES:
+        missing |= F.col(name).isNull()
+    p = F.col("price").cast("double")
+    return missing | ~F.coalesce((p > low) & (p < high), F.lit(False))
+
+
+def release_gate(summaries: DataFrame, max_failed_share: float = MAX_FAILED_SHARE) -> DataFrame:
+    """Whether each trade date passes, from summaries with ``trade_count`` and ``failed_trades``; the null date never does."""
+    days = summaries.groupBy("trade_date").agg(F.sum("trade_count").alias("trades"), F.sum("failed_trades").alias("failed_trades"))
+    share = F.col("failed_trades") / F.col("trades")
+    released = F.col("trade_date").isNotNull() & (share <= max_failed_share)
+    return days.withColumns({"failed_share": share, "released": released})
+
+
 def field_types(events: DataFrame) -> DataFrame:
     """One row per (event, top-level payload key) with the value's JSON type.
 
@@ -261,3 +281,12 @@ SELECT target, CAST(timezone('UTC', attempt_time) AS DATE) AS attempt_date, COUN
   quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms, quantile_cont(latency_ms, 0.99) AS p99_ms
 FROM delivery_attempts GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB) for the release of trade dates.
+RELEASE_GATE_SQL = _TRADE_DATES_SQL + """, checked AS (
+  SELECT trade_date, trade_id IS NULL OR instrument IS NULL OR quantity IS NULL OR trader_id IS NULL OR direction IS NULL
+    OR NOT coalesce(price > 0 AND price < 1000000, false) AS failed FROM dated)
+SELECT trade_date, COUNT(*) AS trades, COUNT(*) FILTER (WHERE failed) AS failed_trades, AVG(failed::INTEGER) AS failed_share,
+  trade_date IS NOT NULL AND COUNT(*) FILTER (WHERE failed) / COUNT(*) <= 0.01 AS released
+FROM checked GROUP BY trade_date
+"""

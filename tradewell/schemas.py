@@ -178,6 +178,7 @@ TRADING_SOURCE = "investment.trading"
 CREDIT_SOURCE = "credit.assessment"
 ENRICHMENT_SOURCE = "enrichment.trade"
 TRADE_EXECUTED = "TradeExecuted"
+TRADE_CANCELLED = "TradeCancelled"
 CREDIT_DECISION_MADE = "CreditDecisionMade"
 TRADE_ENRICHED = "TradeEnriched"
 
