@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+from collections import defaultdict
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
+from test_brute_force import expected
 from tradewell.operators import analytics, quality
 from tradewell.operators import trades as T
 from tradewell.plans import streams
-from tradewell.schemas import RAW_TRADES
+from tradewell.schemas import BUS_EVENTS, RAW_TRADES
 from tradewell.sources import landing
 from tradewell.sources.tables import read_table
 from tradewell.streaming import jobs
+from tradewell.streaming.runner import land_by_date, read_landed_stream
 
 
 def _stream(spark, path):
@@ -83,3 +90,47 @@ def test_stream_dedupe_and_routes(spark, sf001):
     routed = streams.stream_route_events(spark, sf001)
     assert routed.exceptAll(event_jobs.route_events(spark, sf001)).count() == 0
     assert event_jobs.route_events(spark, sf001).exceptAll(routed).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_enrichment_delays_match_a_plain_search(spark, data_root, scale):
+    root, executed, answers = os.path.join(data_root, scale), {}, defaultdict(list)
+    for e in pq.read_table(f"{root}/bus_events.parquet").to_pylist():
+        status = expected("TradeExecuted", e["detail"])[0]
+        if e["detail_type"] == "TradeExecuted" and status == "SUCCESS":
+            executed[e["event_id"]] = (json.loads(e["detail"])["trade_id"], e["event_time"])
+        elif e["detail_type"] == "TradeEnriched" and status != "ERROR":
+            payload = json.loads(e["detail"] or "{}")
+            if isinstance(payload, dict) and isinstance(payload.get("trade_id"), str):
+                answers[payload["trade_id"]].append(e["event_time"])
+    want = {}
+    for event, (trade, at) in executed.items():
+        first = min((t for t in answers[trade] if at <= t <= at + dt.timedelta(days=14)), default=None)
+        want[event] = (trade, first and (first - at) // dt.timedelta(milliseconds=1))
+    got = streams.stream_enrichment_delays(spark, root).collect()
+    assert {r["event_id"]: (r["trade_id"], r["delay_ms"]) for r in got} == want and len(got) == len(want)
+    assert any(v[1] is None for v in want.values()) and any(v[1] for v in want.values())
+
+
+def test_delays_over_runs_with_a_stop_between_them(spark, scratch):
+    trade = lambda n: json.dumps({"trade_id": f"TRD{n:010}", "instrument": "A", "quantity": 1, "price": 1, "trader_id": "TRD001", "direction": "BUY"})
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    event = lambda name, day, kind, n: (name, at(day), "s", kind, trade(n), "b", None)
+    runs = [
+        [event("a", 1, "TradeExecuted", 1), event("a", 1, "TradeExecuted", 1), event("b", 1, "TradeExecuted", 2), event("c", 2, "TradeExecuted", 3)],
+        [event("x", 3, "TradeEnriched", 1), event("y", 9, "TradeEnriched", 2)],  # the second answer comes too late
+        [event("d", 9, "TradeExecuted", 1), event("x", 9, "TradeEnriched", 3)],
+    ]
+    frames = []
+    for rows in runs:
+        frames.append(spark.createDataFrame(rows, BUS_EVENTS))
+        land_by_date(frames[-1], f"{scratch}/events", "event_time")
+        query = jobs.stream_enrichment_delays(read_landed_stream(spark, f"{scratch}/events", BUS_EVENTS), f"{scratch}/answers",
+                                              f"{scratch}/checkpoint", "3 days")
+    answers = spark.read.parquet(f"{scratch}/answers").select(*jobs.ANSWER_COLUMNS)
+    # Trades that can't be answered any more have left the state by themselves.
+    assert {r["event_id"] for r in answers.collect()} == {"a", "b", "c"}
+    rest = jobs.open_trades(frames[0].union(frames[1]).union(frames[2]), answers, query, "3 days")
+    day = 86_400_000
+    got = {r["event_id"]: r["delay_ms"] for r in jobs.enrichment_delays(answers.unionByName(rest)).collect()}
+    assert got == {"a": 2 * day, "b": None, "c": None, "d": None}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewell.functions import json as J
 from tradewell.functions.timestamps import utc_hour_start
 from tradewell.operators import analytics, enrichment, events as E, quality, routing, trades as T, validation as V
-from tradewell.schemas import ENRICHMENT_SOURCE, TRADE_ENRICHED
+from tradewell.schemas import ENRICHMENT_SOURCE, TRADE_ENRICHED, TRADE_EXECUTED
 from tradewell.streaming.runner import final_watermark, run_available
 
 ENRICHED_COLUMNS = ["event_id", "event_time", "trade_id", "instrument", "matched", "instrument_metadata"]
@@ -129,6 +129,49 @@ def close_volume_windows(archive: DataFrame, query, width: str = "5 minutes") ->
     return open_windows if mark is None else open_windows.where(F.col("window_end") > mark)
 
 
+MAX_DELAY = "14 days"
+ANSWER_COLUMNS = ["event_id", "trade_id", "executed_at", "enriched_at"]
+
+
+def executed_trades(events: DataFrame) -> DataFrame:
+    """``event_id``, ``trade_id`` and ``executed_at`` of valid executions."""
+    checked = V.with_validation(events.where(F.col("detail_type") == TRADE_EXECUTED)).where(F.col("validation") == "SUCCESS")
+    return checked.select("event_id", J.string_field(F.col(V.PAYLOAD), "trade_id").alias("trade_id"), F.col("event_time").alias("executed_at"))
+
+
+def stream_enrichment_delays(events: DataFrame, output: str, checkpoint: str, max_delay: str = MAX_DELAY, lateness: str = "1 hour"):
+    """Match each executed trade with the enriched events that answer it within ``max_delay``.
+
+    Both sides come from the stream of bus events.  A match is written as soon as both
+    events are there; a trade without any is written once none can arrive any more, and then
+    leaves the state.  Events may be ``lateness`` out of order.  Returns the query.
+    """
+    enriched = events.where(F.col("detail_type") == TRADE_ENRICHED).select(
+        J.string_field(J.object_or_null(J.parse("detail")), "trade_id").alias("answers"), F.col("event_time").alias("enriched_at"))
+    executed = executed_trades(events).withWatermark("executed_at", lateness)
+    enriched = enriched.where("answers is not null").withWatermark("enriched_at", lateness)
+    in_time = F.col("enriched_at").between(F.col("executed_at"), F.col("executed_at") + F.expr(f"INTERVAL {max_delay}"))
+    matched = executed.join(enriched, (F.col("trade_id") == F.col("answers")) & in_time, "left_outer").select(*ANSWER_COLUMNS)
+    return run_available(matched.writeStream.foreachBatch(_batch_writer(output)).outputMode("append"), checkpoint)
+
+
+def open_trades(archive: DataFrame, answers: DataFrame, query, max_delay: str = MAX_DELAY) -> DataFrame:
+    """Executed trades that still wait for an answer when a bounded input ends, in the columns of ``answers``."""
+    mark = final_watermark(query)
+    if mark is not None:
+        archive = archive.where(F.col("event_time") >= mark - F.expr(f"INTERVAL {max_delay}"))
+    waiting = executed_trades(archive).join(answers.select("event_id"), "event_id", "left_anti")
+    return waiting.withColumn("enriched_at", F.lit(None).cast("timestamp"))
+
+
+def enrichment_delays(answers: DataFrame) -> DataFrame:
+    """One row for each executed trade: its earliest answer and the delay in whole milliseconds, null without one."""
+    first = answers.groupBy("event_id").agg(
+        F.first("trade_id").alias("trade_id"), F.first("executed_at").alias("executed_at"), F.min("enriched_at").alias("enriched_at"))
+    delay = F.floor((F.unix_micros("enriched_at") - F.unix_micros("executed_at")) / 1000)
+    return first.withColumn("delay_ms", delay)
+
+
 def hourly_health(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(F.window("attempt_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,26 @@ def land_by_date(df: DataFrame, path: str, time_col: str) -> None:
     out.repartitionByRange("land_date", time_col).write.mode("append").partitionBy("land_date").parquet(path)
 
 
+def replay_in_order(table: DataFrame, path: str, time_col: str, run: Callable[[], StreamingQuery | None],
+                    days: int = 28) -> StreamingQuery | None:
+    """Land ``table`` under ``path`` a stretch of time after another, and let ``run`` read each; returns its last query.
+
+    So a long archive is read in batches of bounded size, whose rows never fall behind a
+    watermark, and every run but the first resumes from its checkpoint.
+    """
+    time = F.col(time_col)
+    start, query = table.agg(F.min(time)).first()[0], None
+    if start is None:
+        land_by_date(table, path, time_col)
+        return run()
+    while start is not None:
+        end = start + dt.timedelta(days=days)
+        land_by_date(table.where((time >= start) & (time < end)), path, time_col)
+        query = run()
+        start = table.where(time >= end).agg(F.min(time)).first()[0]
+    return query
+
+
 def read_landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A stream over files landed by ``land_by_date``, with the table's own columns."""
     full = T.StructType(list(schema.fields) + [T.StructField("land_date", T.DateType())])
