@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import duck, same_rows
 from test_brute_force import expected
-from tradewell.operators import analytics, history, quality, trade_store
+from tradewell.operators import analytics, history, quality, reports, trade_store
 from tradewell.plans import processed
 from tradewell.schemas import INSTRUMENT_UPDATES, INSTRUMENTS, RAW_TRADES
 from tradewell.sources.tables import read_table
@@ -25,6 +25,8 @@ UTC = dt.timezone.utc
     (processed.backfill_trade_enrichment, history.ENRICH_AS_OF_SQL),
     (processed.build_processed_trades, trade_store.PROCESSED_TRADES_SQL),
     (processed.release_daily_summaries, quality.RELEASE_GATE_SQL),
+    (processed.regulatory_trade_reports, reports.REGULATORY_REPORTS_SQL),
+    (processed.trader_daily_exposure, reports.DAILY_EXPOSURE_SQL),
 ], ids=lambda c: getattr(c, "__name__", "sql"))
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_matches_reference_sql(spark, data_root, job, sql, scale):

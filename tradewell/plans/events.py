@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.operators import routing, validation as V
+from tradewell.operators import routing, staging, validation as V
 from tradewell.sources import event_log
 from tradewell.sources.tables import read_table
 from tradewell.workspace import new_location
@@ -100,3 +102,15 @@ def flag_price_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def project_template(spark: SparkSession, root: str, template: dict | None = None) -> DataFrame:
     return routing.project_template(_events(spark, root), read_table(spark, root, "instruments"), template)
+
+
+def build_staging_events(spark: SparkSession, root: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """Write the event archive and the trader reference under pseudonyms made with ``secret``; returns the events.
+
+    Copies made with one secret fit together.  Without one, this copy gets a secret of its own that nobody keeps.
+    """
+    secret = secret or secrets.token_hex(16)
+    path = output or new_location(spark, "staging")
+    staging.staging_traders(read_table(spark, root, "traders"), secret).write.mode("overwrite").parquet(f"{path}/traders")
+    staging.staging_events(read_table(spark, root, "bus_events"), secret).write.mode("overwrite").parquet(f"{path}/bus_events")
+    return spark.read.parquet(f"{path}/bus_events")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.operators import analytics, history, quality, trade_store, trades as T
+from tradewell.operators import analytics, history, quality, reports, trade_store, trades as T
 from tradewell.sources import sinks
 from tradewell.sources.files import path_exists
 from tradewell.sources.tables import read_table
@@ -73,6 +75,27 @@ def backfill_trade_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return history.enrich_as_of(trades, read_table(spark, root, "instruments"), read_table(spark, root, "instrument_updates"))
 
 
+def regulatory_trade_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the regulator's report of every arrival date, partitioned by it; returns all reports."""
+    path = output or new_location(spark, "regulatory-reports")
+    lines = trade_store.checked_lines(read_table(spark, root, "raw_trades")).where("reason is null")
+    reports_ = reports.regulatory_reports(lines)
+    sinks.write_partitioned_parquet(reports_, path, ["report_date"])
+    return spark.read.parquet(path).select(*reports_.columns)
+
+
+FIRST_DAY, LAST_DAY = dt.date(2026, 1, 5), dt.date(2026, 3, 29)
+
+
+def trader_daily_exposure(spark: SparkSession, root: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY) -> DataFrame:
+    """Each trader's open positions by currency and day, valued at the latest prices."""
+    lines = trade_store.checked_lines(read_table(spark, root, "raw_trades")).where("reason is null")
+    processed = trade_store.processed_trades(lines, read_table(spark, root, "instruments"))
+    # Positions, prices and days all start from these trades.
+    processed.write.parquet(path := new_location(spark, "exposure-trades"))
+    return reports.daily_exposure(spark.read.parquet(path), first_day, last_day)
+
+
 def release_daily_summaries(spark: SparkSession, root: str, max_failed_share: float = quality.MAX_FAILED_SHARE,
                             output: str | None = None) -> DataFrame:
     """Publish the instrument summary of each trade date with few enough failed trades; returns the decisions.
