@@ -45,6 +45,33 @@ def daily_trader_metrics(trades: DataFrame) -> DataFrame:
     )
 
 
+_PAIR = ["instrument", "trader_id", "trade_date"]
+
+
+def daily_pair_totals(trades: DataFrame) -> DataFrame:
+    """Totals of each instrument and trader on a date, from which both daily summaries follow."""
+    q, p = F.col("quantity").cast("double"), F.col("price").cast("double")
+    side = lambda d: F.sum(F.when(F.col("direction") == d, q).otherwise(F.lit(0.0)))
+    return trades.groupBy(*_PAIR).agg(
+        F.count("*").alias("n"), F.sum(q).alias("quantity"), F.sum(q * p).alias("value"), F.sum(p).alias("price"), F.count(p).alias("priced"),
+        F.max(p).alias("high"), F.min(p).alias("low"), side("BUY").alias("bought"), side("SELL").alias("sold"))
+
+
+def instrument_summary_of(totals: DataFrame) -> DataFrame:
+    """``daily_instrument_summary`` from ``daily_pair_totals``."""
+    return totals.groupBy("instrument", "trade_date").agg(
+        F.sum("quantity").alias("total_volume"), F.try_divide(F.sum("price"), F.sum("priced")).alias("avg_price"),
+        F.max("high").alias("high_price"), F.min("low").alias("low_price"), F.sum("n").alias("trade_count"),
+        F.sum("bought").alias("buy_volume"), F.sum("sold").alias("sell_volume"))
+
+
+def trader_metrics_of(totals: DataFrame) -> DataFrame:
+    """``daily_trader_metrics`` from ``daily_pair_totals``, in which a trader's instruments are distinct already."""
+    return totals.groupBy("trader_id", "trade_date").agg(
+        F.sum("n").alias("trades_count"), F.sum("quantity").alias("total_quantity"), F.sum("value").alias("total_value"),
+        F.count("instrument").alias("instruments_traded"))
+
+
 TOP_INSTRUMENT_DAYS_SQL = """
 SELECT CAST(rn AS INT) AS `rank`, instrument, trade_date, total_volume, avg_price
 FROM (

@@ -25,19 +25,20 @@ def run_trade_aggregation(spark: SparkSession, trades: DataFrame, output: str, a
                           database: str | None = None) -> dict:
     """The daily aggregation job.
 
-    Derives the trade date once, writes the instrument and trader summaries
-    partitioned by trade date (replacing earlier output), registers both as
-    catalog tables, and counts rows read and written with observations taken
-    during the writes, so the input is read once per summary and never just
-    to count it.
+    Reads the trades once, into totals of each instrument and trader on a date.
+    Both summaries come from those and are written partitioned by trade date
+    (replacing earlier output) and registered as catalog tables.  Rows read and written are
+    counted by observations during the writes.
     """
     read_obs = Observation("trades_read")
     timed = T.with_trade_time(trades.observe(read_obs, F.count(F.lit(1)).alias("rows")))
+    analytics.daily_pair_totals(timed).write.parquet(path := new_location(spark, "daily-totals"))
+    totals = spark.read.parquet(path)
     stamp = F.lit(as_of).cast("timestamp")
-    instruments = analytics.daily_instrument_summary(timed).withColumns(
+    instruments = analytics.instrument_summary_of(totals).withColumns(
         {"processed_timestamp": stamp, "processing_date": utc_date(stamp)}
     )
-    traders = analytics.daily_trader_metrics(timed)
+    traders = analytics.trader_metrics_of(totals)
     inst_obs, trader_obs = Observation("instrument_summaries"), Observation("trader_summaries")
     inst_path, trader_path = f"{output}/daily_instrument_summary", f"{output}/daily_trader_metrics"
     sinks.write_partitioned_parquet(instruments.observe(inst_obs, F.count(F.lit(1)).alias("rows")), inst_path, ["trade_date"])
