@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from itertools import groupby
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tradewell.operators import fraud
+from tradewell.operators import fraud, risk
+from tradewell.operators import trades as T
 from tradewell.plans import risk as jobs
 from tradewell.sources.tables import read_table
 
@@ -49,3 +51,29 @@ def test_without_decided_reviews_there_is_no_score(spark, sf001):
     assert fraud.fit(reviews.where("outcome is null"), traders) is None
     scored = fraud.score(reviews, traders, None)
     assert scored.where("risk_score is not null").count() == 0 and scored.count() == reviews.count()
+
+
+def test_planted_anomalies_are_found(spark, sf001):
+    trades, traders = T.with_trade_time(read_table(spark, sf001, "raw_trades")), read_table(spark, sf001, "traders")
+    # Made-up trades: an instrument at a wrong price, a huge order, and a large order at night.
+    usual = trades.where("instrument = 'QZV' and price < 4 and quantity between 10 and 1000 and hour(event_time) between 14 and 18").limit(1)
+    odd = {"price": F.lit(900.0), "quantity": F.lit(5e6)}
+    planted = [usual.withColumns({"source_file": F.lit(f"planted-{c}"), c: v}) for c, v in odd.items()]
+    night = F.col("event_time").cast("date").cast("timestamp") + F.expr("INTERVAL 22 HOURS")
+    planted.append(usual.withColumns({"source_file": F.lit("planted-night"), "event_time": night, "quantity": F.lit(2e5)}))
+    for p in planted:
+        trades = trades.unionByName(p)
+    found = risk.trade_anomalies(trades, traders, share=0.02)
+    rows = found.collect()
+    assert {r["source_file"] for r in rows if r["source_file"].startswith("planted")} == {"planted-price", "planted-quantity", "planted-night"}
+    assert len(rows) < 0.04 * trades.count()
+    assert risk.trade_anomalies(trades.limit(0), traders).count() == 0
+
+
+def test_forest_isolates_what_stands_apart():
+    rng = np.random.default_rng(1)
+    rows = np.vstack([rng.normal(size=(2000, 3)), [[8, 8, 0], [0, -9, 9]]])
+    scores = risk.Forest(rows).scores(rows)
+    assert set(np.argsort(scores)[-2:]) == {2000, 2001} and scores[:2000].mean() < 0.5 < scores[2000:].min()
+    same = np.ones((50, 3))
+    assert len(set(risk.Forest(same).scores(same))) == 1

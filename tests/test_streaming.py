@@ -134,3 +134,26 @@ def test_delays_over_runs_with_a_stop_between_them(spark, scratch):
     day = 86_400_000
     got = {r["event_id"]: r["delay_ms"] for r in jobs.enrichment_delays(answers.unionByName(rest)).collect()}
     assert got == {"a": 2 * day, "b": None, "c": None, "d": None}
+
+
+def test_validated_events_are_enriched_or_quarantined(spark, sf001, scratch):
+    events, instruments = read_table(spark, sf001, "bus_events"), read_table(spark, sf001, "instruments")
+    as_of = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    for part in (F.col("event_time") < "2026-02-10", F.col("event_time") >= "2026-02-10", F.lit(False)):  # a stop after each; nothing new last
+        land_by_date(events.where(part), f"{scratch}/events", "event_time")
+        jobs.stream_validate_enrich(read_landed_stream(spark, f"{scratch}/events", BUS_EVENTS), instruments, f"{scratch}/out",
+                                    f"{scratch}/checkpoint", "run", as_of)
+    known = {r["instrument_code"]: r["sector"] for r in instruments.collect()}
+    good, bad = [], []
+    for r in events.collect():
+        status = expected(r["detail_type"], r["detail"])[0]
+        if status == "SUCCESS":
+            code = json.loads(r["detail"])["instrument"]
+            good.append((r["event_id"], code, code in known, known.get(code) or "UNKNOWN"))
+        elif status in ("FAILED", "ERROR"):
+            bad.append((r["event_id"], status))
+    read = lambda name: spark.read.parquet(f"{scratch}/out/{name}")
+    assert sorted((r["event_id"], r["instrument"], r["matched"], r["instrument_metadata"]["sector"]) for r in read("enriched").collect()) == sorted(good)
+    assert sorted((r["event_id"], r["validation"]) for r in read("dead-letter").collect()) == sorted(bad)
+    envelopes = read("envelopes").collect()
+    assert sorted((r["event_id"], json.loads(r["detail"])["instrument_metadata"]["sector"]) for r in envelopes) == sorted((g[0], g[3]) for g in good)

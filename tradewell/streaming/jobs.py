@@ -14,9 +14,8 @@ from tradewell.streaming.runner import final_watermark, run_available
 ENRICHED_COLUMNS = ["event_id", "event_time", "trade_id", "instrument", "matched", "instrument_metadata"]
 
 
-def validate_enrich_batch(batch: DataFrame, instruments: DataFrame, run_id: str, run_ts) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(enriched trades, TradeEnriched envelopes, dead letters) of one batch of bus events."""
-    validated = V.with_validation(batch)
+def validate_enrich_batch(validated: DataFrame, instruments: DataFrame, run_id: str, run_ts) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(enriched trades, TradeEnriched envelopes, dead letters) of one batch of validated bus events."""
     payload = F.col(V.PAYLOAD)
     ok = validated.where(F.col("validation") == "SUCCESS").withColumns(
         {
@@ -45,12 +44,12 @@ def stream_validate_enrich(events: DataFrame, instruments: DataFrame, output: st
     ``batch_id`` partition, so a replayed batch after a restart repeats nothing."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        validated = V.with_validation(batch).persist()
         try:
-            for name, df in zip(("enriched", "envelopes", "dead-letter"), validate_enrich_batch(batch, instruments, run_id, run_ts)):
+            for name, df in zip(("enriched", "envelopes", "dead-letter"), validate_enrich_batch(validated, instruments, run_id, run_ts)):
                 df.write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            validated.unpersist()
 
     run_available(events.writeStream.foreachBatch(write_batch), checkpoint)
 
