@@ -63,13 +63,14 @@ def test_pieces_fill_sequences_and_keep_every_id(spark):
         assert sum(n for ps in filled.values() for _, n in ps) == sum(map(len, expected)) // 4
         assert len(filled) <= sum(map(len, expected)) / 4 / 64 + 2
     rows = packing.id_matrix(placed, 64).collect()
+    positions = [np.frombuffer(r["position_ids"], "<u4").tolist() for r in rows]
     held = []
-    for r in rows:
+    for r, position in zip(rows, positions):
         ends = r["cumulative_lengths"]
         held += [bytes(r["input_ids"][4 * a:4 * b]) for a, b in zip(ends, ends[1:])]
-        assert not any(r["input_ids"][4 * ends[-1]:]) and r["position_ids"] == [k for a, b in zip(ends, ends[1:]) for k in range(b - a)]
+        assert not any(r["input_ids"][4 * ends[-1]:]) and position == [k for a, b in zip(ends, ends[1:]) for k in range(b - a)]
     assert sorted(held) == sorted(bytes(r["ids"]) for r in pieces.collect())
-    assert all(len(r["input_ids"]) == 256 and r["cumulative_lengths"][0] == 0 and len(r["doc_ids"]) == r["position_ids"].count(0) for r in rows)
+    assert all(len(r["input_ids"]) == 256 and r["cumulative_lengths"][0] == 0 and len(r["doc_ids"]) == p.count(0) for r, p in zip(rows, positions))
     assert packing.packed(pieces.limit(0), 64).count() == 0
 
 

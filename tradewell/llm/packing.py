@@ -266,8 +266,8 @@ def id_matrix(pieces: DataFrame, size: int, pad: int = 0) -> DataFrame:
 
     ``input_ids`` holds ``size`` little-endian unsigned 32-bit ids, padded with
     ``pad``; ``cumulative_lengths`` runs from 0 over the ends of the segments;
-    ``position_ids`` restart at 0 in each segment; ``doc_ids`` names the segments'
-    documents.  Pieces that fill a sequence aren't shuffled.
+    ``position_ids``, integers of the same form, restart at 0 in each segment and
+    end with the last; ``doc_ids`` names the segments' documents.  Pieces that fill a sequence aren't shuffled.
     """
     part = F.struct("offset", "length", "doc_id", "ids")
     full = F.col("length") == size
@@ -275,7 +275,9 @@ def id_matrix(pieces: DataFrame, size: int, pad: int = 0) -> DataFrame:
     shared = pieces.where(~full).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda row, p: F.concat(row, p["ids"]))
     ends = F.transform("parts", lambda p: (p["offset"] + p["length"]).cast("int"))
-    positions = F.flatten(F.transform("parts", lambda p: F.sequence(F.lit(0), p["length"].cast("int") - 1)))
+    # Each segment's positions are the beginning of one constant row.
+    row = F.lit(np.arange(size, dtype="<u4").tobytes())
+    positions = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, F.substring(row, F.lit(1), (4 * p["length"]).cast("int"))))
     empty = F.lit(int(pad).to_bytes(4, "little") * size)
     used = F.element_at(ends, -1)
     return whole.unionByName(shared).select(
