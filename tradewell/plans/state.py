@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewell.operators import lifecycle as L
+from tradewell.sources import trader_layout
 from tradewell.sources.tables import read_table
 from tradewell.workspace import new_location
 
@@ -29,6 +30,13 @@ def recent_trader_activity(spark: SparkSession, root: str, n: int = 10, since_ms
     return L.recent_trader_activity(_writes(spark, root), n, since_ms)
 
 
+def index_trades_by_trader(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Lay out the current trades for lookups by trader; returns the range of traders in each file."""
+    out = output or new_location(spark, "trades-by-trader")
+    trader_layout.write_by_trader(L.current_state(_writes(spark, root)), out)
+    return trader_layout.file_ranges(spark, out)
+
+
 def expire_by_ttl(spark: SparkSession, root: str, as_of=dt.datetime(2026, 3, 15, tzinfo=UTC),
                   ttl_days: int = L.TTL_DAYS) -> DataFrame:
     return L.expire_by_ttl(_writes(spark, root), as_of, ttl_days)
