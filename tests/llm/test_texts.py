@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 import time
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradewell.llm import credentials, decontamination, sanitisation, toxicity
@@ -99,6 +101,35 @@ def test_toxicity_learns_insults_that_clean_texts_quote():
     assert insult >= toxicity.THRESHOLD > other
 
 
+def test_kernel_counts_shared_subsequences():
+    def count(a, b, order=toxicity.ORDER):
+        places = lambda s: ((tuple(s[i] for i in at), at[-1] - at[0] + 1 - order) for at in combinations(range(len(s)), order))
+        return sum(toxicity.DECAY ** (gaps + more) for part, gaps in places(a) for other, more in places(b) if part == other)
+
+    landmarks = ["zwonk", "grumpfel", "aaaa"]
+    strings = ["zwonk", "zwxonk", "grumpfel", "gruumpfel", "grumpf", "aaaaaa", "ngrumpfelzwonk", "kind", ""]
+    got = toxicity.kernel(strings, landmarks)
+    for k, a in enumerate(strings):
+        for m, b in enumerate(landmarks):
+            want = count(a, b) / max((count(a, a) * count(b, b)) ** 0.5, 1e-9)
+            # Strings that share too few neighbouring characters are not compared.
+            assert got[k, m] == pytest.approx(want, abs=1e-4) or (got[k, m] == 0 and want < 0.2), (a, b, want)
+    assert got[0, 0] == pytest.approx(1) and got[3, 1] > 0.5
+
+
+def test_toxicity_sees_through_marks_inside_insults():
+    rng = random.Random(6)
+    plain = lambda: " ".join("".join(rng.choices(["ba", "ko", "li", "mu", "re", "sa", "to", "ne"], k=4)) for _ in range(20))
+    # Made-up insults.
+    texts = [plain() + (" " + rng.choice(["zwonk", "grumpfel"])) * (k % 2) for k in range(200)]
+    model = toxicity.fit(texts, [k % 2 for k in range(200)])
+    worst = lambda word: model.probability(max(model.word_scores(toxicity.pieces(word))))
+    for word in ("zw-onk", "z-w-o-n-k", "z.w.o.n.k", "gr--umpfel", "g*r*u*m*p*f*e*l!", "zwoonk"):
+        assert worst(word) >= toxicity.THRESHOLD, word
+    for word in ("ko-li-mu-re", "well-known", "...", "zone"):
+        assert worst(word) < toxicity.THRESHOLD, word
+
+
 def test_toxicity_without_labels_gives_one_score(spark):
     got = _docs(spark, ["a", None]).select(toxicity.toxicity(F.col("text"), toxicity.fit([], [])).alias("s")).collect()
     assert got[0] == got[1]

@@ -43,6 +43,7 @@ THRESHOLD = 0.3
 
 START, END = "\x02", "\x03"
 _MARKS = " .,;:!?\"'()[]{}<>|*_-~`«»…"
+_INNER = re.compile(r"[\W_]+")
 _SPELLED = re.compile(r"(?<!\S)(?:\S[ \t]){3,}\S(?!\S)")
 
 
@@ -53,9 +54,11 @@ def units(text: str) -> set[str]:
 
 
 def pieces(unit: str) -> list[str]:
-    """The word between a start and an end mark, cut if it is long."""
-    word = f"{START}{unit.strip(_MARKS)}{END}"
-    return [word[k:k + PIECE] for k in range(0, max(1, len(word) - PIECE // 2), PIECE // 2)]
+    """The word between a start and an end mark, cut if it is long; where marks stand inside it, also without them."""
+    bare = unit.strip(_MARKS)
+    forms = [bare] if bare.isalnum() else [bare, _INNER.sub("", bare)]
+    words = [f"{START}{form}{END}" for form in forms]
+    return [word[k:k + PIECE] for word in words for k in range(0, max(1, len(word) - PIECE // 2), PIECE // 2)]
 
 
 def _codes(strings: list[str], pad: int) -> np.ndarray:
@@ -73,7 +76,7 @@ def kernel(strings: list[str], landmarks: list[str], order: int = ORDER, decay:
     characters in order, with one character between them at most.
     """
     marks = _codes(landmarks, 0xFFFFFFFF)
-    size = np.sqrt(_shared(marks, marks[:, None], order, decay)[:, 0])
+    size = np.sqrt(_shared(_codes(landmarks, 0xFFFFFFFE), marks[:, None], order, decay)[:, 0])
     bits = np.uint64(1) << np.arange(len(landmarks), dtype=np.uint64)
     holders = np.zeros(1 << 16, np.uint64)
     for k, mark in enumerate(landmarks):
