@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -128,6 +130,33 @@ def test_nearest_vectors_find_most_of_brute_force(spark):
     assert few.count() == 2 and vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_list_is_searched_without_holding_all_scores():
+    points, k = np.random.default_rng(6).normal(size=(8000, 16)), 6
+    unit, ids = points / np.linalg.norm(points, axis=1, keepdims=True), pa.array(np.arange(8000))
+    rows = pa.RecordBatch.from_pydict({"id": ids, "entry": ids, "vector": pa.array(points.tolist())})
+    centres, blocks = vector_search.Centres.learned(unit, 1), np.ones(vector_search.SHELVES, np.int64)
+    posted = list(vector_search._posted(centres, blocks)([rows]))
+    asked = list(vector_search._asked(centres, blocks, unit[:2000].astype(np.float32), k)([rows]))
+    tracemalloc.start()
+    found = pa.Table.from_batches(vector_search._closest(k)([*posted, *asked]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8000 * 8000 * 8 / 4
+    near, scores = np.array(found["vec_id"]).reshape(8000, k), np.array(found["score"]).reshape(8000, k)
+    for q in range(0, 8000, 400):
+        best = np.argsort(-(unit @ unit[q]))[:k]
+        assert near[q].tolist() == best.tolist() and np.allclose(scores[q], unit[best] @ unit[q], rtol=0, atol=1e-14)
+
+
+def test_nearest_vectors_rank_repeated_and_parallel_vectors(spark):
+    axes = {1: [1.0, 0.0], 2: [2.0, 0.0], 3: [1.0, 1.0], 4: [0.0, 3.0], 5: [1e200, 0.0]}
+    rows = [*axes.items(), (2, [2.0, 0.0]), (3, [9.0, 1.0]), (6, [1.0, 0.0, 0.0])] + [(k, [0.0, 3.0]) for k in range(10, 30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_neighbours(table, F.col("vec_id").isin(1, 29), 3).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in got] == [
+        (1, 1, 2, 1.0), (1, 2, 5, 1.0), (1, 3, 3, round(0.5 ** 0.5, 9)), (29, 1, 4, 1.0), (29, 2, 10, 1.0), (29, 3, 11, 1.0)]
+
+
 def test_token_totals_follow_changes_once(spark, scratch):
     rows = [("one two", "s", "en", 1), ("three", "s", "en", 1), (None, None, "en", 1)]
     schema = "text string, source string, lang string, sign int"
